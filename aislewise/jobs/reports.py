@@ -56,7 +56,7 @@ def report_category_statistics(
     source: Locations,
     report: str,
     format: str = "csv",
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Count the tree's rows, categories, parentless rows and distinct edges.
 

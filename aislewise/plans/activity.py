@@ -7,6 +7,7 @@ from aislewise.operators import activity, quality, sketches
 from aislewise.plans.shared_sql import (
     EVENT_FIELDS,
     IN_CALENDAR,
+    UTC_TEXT,
     VISITOR_COUNTS,
     records,
     topic_records,
@@ -28,6 +29,14 @@ SELECT count(*) AS events, count(DISTINCT visitorid) AS visitors, count(DISTINCT
 FROM shop_events"""
 
 
+def events_per_visitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's number of events, asked in Spark SQL of the tables by name."""
+    return Shop(spark, folder).sql(EVENTS_PER_VISITOR_SQL)
+
+
+EVENTS_PER_VISITOR_SQL = f"SELECT * FROM {VISITOR_COUNTS}"
+
+
 def activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, maximum, spread and median of events per visitor, and how many visitors return."""
     return activity.activity_summary(_visitor_counts(spark, folder))
@@ -91,10 +100,7 @@ def event_dates(spark: SparkSession, folder: str) -> DataFrame:
     return activity.with_readable_date(Shop(spark, folder).events())
 
 
-EVENT_DATES_SQL = f"""
-SELECT * EXCLUDE (ts_ms),
-    strftime(epoch_ms(CASE WHEN ts_ms {IN_CALENDAR} THEN ts_ms END), '%Y-%m-%d %H:%M:%S') AS date
-FROM shop_events"""
+EVENT_DATES_SQL = f"SELECT * EXCLUDE (ts_ms), {UTC_TEXT} AS date FROM shop_events"
 
 
 def active_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ from aislewise.plans.shared_sql import (
     CATEGORY_FIELDS,
     EVENT_FIELDS,
     HAS_PAIR,
-    IN_CALENDAR,
     PROPERTY_FIELDS,
+    UTC_TEXT,
     WEIGHT,
     parsed_lines,
     records,
@@ -44,9 +44,7 @@ def property_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PROPERTY_CSV_LOAD_SQL = f"""
-SELECT *,
-    strftime(epoch_ms(CASE WHEN ts_ms {IN_CALENDAR} THEN ts_ms END), '%Y-%m-%d %H:%M:%S') AS ts
-FROM {records("property_csv_lines", PROPERTY_FIELDS)}"""
+SELECT *, {UTC_TEXT} AS ts FROM {records("property_csv_lines", PROPERTY_FIELDS)}"""
 
 
 def ratings_upsert(spark: SparkSession, folder: str) -> DataFrame:

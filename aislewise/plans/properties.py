@@ -4,8 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs.reports import report_property_statistics
 from aislewise.operators import properties, sketches
-from aislewise.plans.shared_sql import PROPERTY_FIELDS, records
+from aislewise.plans.shared_sql import PROPERTY_FIELDS, UTC_TEXT, records
 from aislewise.plans.shop import Shop
+from aislewise.schemas import PROPERTIES
+from aislewise.sources.feeds import read_feed
+
+
+def combined_property_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored snapshots followed by the newly exported ones, repeats kept, with their times."""
+    shop = Shop(spark, folder)
+    exported = read_feed(spark, PROPERTIES, shop.location("property_csv_lines"), "lines")
+    return properties.with_readable_time(shop.properties().unionByName(exported))
+
+
+COMBINED_PROPERTY_HISTORY_SQL = f"""
+SELECT *, {UTC_TEXT} AS ts
+FROM (FROM item_properties UNION ALL FROM {records("property_csv_lines", PROPERTY_FIELDS)})"""
 
 
 def distinct_property_values(spark: SparkSession, folder: str) -> DataFrame:

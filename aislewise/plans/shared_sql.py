@@ -2,6 +2,8 @@
 
 IN_CALENDAR = "BETWEEN 0 AND 253402300799999"
 
+UTC_TEXT = f"strftime(epoch_ms(CASE WHEN ts_ms {IN_CALENDAR} THEN ts_ms END), '%Y-%m-%d %H:%M:%S')"
+
 WEIGHT = "CASE event WHEN 'view' THEN 0.3 WHEN 'addtocart' THEN 0.7 ELSE 1.0 END"
 
 COUNTS = """count(*) AS total,

@@ -9,18 +9,32 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from aislewise import schemas
 from aislewise.operators.categories import ancestor_map
 from aislewise.operators.enrichment import RootTimeline
 from aislewise.operators.ratings import implicit_ratings
 from aislewise.recommender.model import FactorModel
+from aislewise.sources import storage
 from aislewise.sources.scratch import scratch_location
 
+TABLE_SCHEMAS = {
+    "shop_events": schemas.SHOP_EVENTS,
+    "item_properties": schemas.ITEM_PROPERTIES,
+    "category_tree": schemas.CATEGORY_TREE,
+    "event_csv_lines": schemas.CSV_LINES,
+    "property_csv_lines": schemas.CSV_LINES,
+    "category_csv_lines": schemas.CSV_LINES,
+    "topic_messages": schemas.TOPIC_MESSAGES,
+    "visitor_factors": schemas.VISITOR_FACTORS,
+    "item_factors": schemas.ITEM_FACTORS,
+}
+
 
 @dataclass(frozen=True)
 class Shop:
+    """The tables in ``folder``, and the things most often derived from them."""
+
     spark: SparkSession
     folder: str
 
@@ -28,25 +42,33 @@ class Shop:
         return f"{self.folder}/{table}.parquet"
 
     def scratch(self, label: str) -> str:
+        """A new location for a job's output, which lasts as long as the application."""
         return scratch_location(self.spark, label)
 
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL with each table that is present as a view of its own name."""
+        for name in TABLE_SCHEMAS:
+            if storage.exists(self.spark, self.location(name)):
+                self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def events(self) -> DataFrame:
-        return self._read("shop_events", schemas.SHOP_EVENTS)
+        return self.table("shop_events")
 
     def properties(self) -> DataFrame:
-        return self._read("item_properties", schemas.ITEM_PROPERTIES)
+        return self.table("item_properties")
 
     def tree(self) -> DataFrame:
-        return self._read("category_tree", schemas.CATEGORY_TREE)
+        return self.table("category_tree")
 
     def messages(self) -> DataFrame:
-        return self._read("topic_messages", schemas.TOPIC_MESSAGES)
+        return self.table("topic_messages")
 
     def saved_model(self) -> FactorModel:
-        return FactorModel.from_tables(
-            self._read("visitor_factors", schemas.VISITOR_FACTORS),
-            self._read("item_factors", schemas.ITEM_FACTORS),
-        )
+        return FactorModel.from_tables(self.table("visitor_factors"), self.table("item_factors"))
 
     def ratings(self) -> DataFrame:
         return implicit_ratings(self.events())
@@ -57,6 +79,3 @@ class Shop:
     def rooted_events(self) -> DataFrame:
         """The events whose item had a category with a root at the time, with both ids."""
         return RootTimeline(self.properties(), self.ancestors()).join(self.events())
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location(table))

@@ -18,7 +18,7 @@ SINGLE_FILE_NAME = "part-00000.csv"
 
 # With no quote character and a separator that never occurs, the CSV reader yields whole lines,
 # while it still splits large files between tasks and checks and skips each file's header.
-_WHOLE_LINES = {"header": True, "enforceSchema": False, "quote": "", "sep": "￿￾￿"}
+_WHOLE_LINES = {"header": True, "enforceSchema": False, "quote": "", "sep": "\x1f<none>\x1f"}
 _RFC_4180 = {"header": True, "escape": '"'}
 
 
@@ -33,9 +33,11 @@ def read_untyped_csv(spark: SparkSession, locations: Locations) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, locations: Locations, schema: StructType | None = None
+    spark: SparkSession, locations: Locations, schema: StructType | str | None = None
 ) -> DataFrame:
     """The well-formed records of ``schema``; without a schema, Spark infers the types."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if schema is not None:
         return parse_csv(spark, locations, schema).where("accepted").select(*schema.names)
     inferred = spark.read.csv(as_list(locations), inferSchema=True, nullValue="NA", **_RFC_4180)

@@ -20,7 +20,7 @@ from aislewise.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str | None], str] = {}
+_application_folders: dict[str, str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -31,9 +31,9 @@ def application_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then uses the system's temporary folder.
     """
     context = spark.sparkContext
-    setting = spark.conf.get(CHECKPOINT_SETTING, None)
-    key = (context.applicationId, setting)
+    key = context.applicationId
     if key not in _application_folders:
+        setting = spark.conf.get(CHECKPOINT_SETTING, None)
         shared = setting or context.getCheckpointDir() or local_fallback(context.master)
         _application_folders[key] = storage.make_temporary_folder(spark, shared)
         if context.getCheckpointDir() is None:
