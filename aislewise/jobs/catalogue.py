@@ -1,7 +1,6 @@
 """Exports and upkeep of the category tree, and the events enriched from the catalogue."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,7 +125,7 @@ def apply_category_changes(
 
     stored_tree, stored_map = tree_table(spark, tree), StoredTable(spark, ancestors)
     before = stored_map.read().withColumnRenamed("ancestorid", "old_ancestorid")
-    stored_tree.upsert(changes, f"messages-{uuid.uuid4().hex[:12]}")
+    stored_tree.upsert(changes)
     parents = materialize(stored_tree.read().select("categoryid", "parentid"), "tree")
     after = stored_map.replace(categories.ancestor_map(parents))
     return parents.join(after, "categoryid").join(before, "categoryid", "left")

@@ -6,7 +6,6 @@ is loaded. Files must be complete when they are first seen.
 """
 
 import logging
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ class _Export:
     def deliver(
         self,
         table: StoredTable,
-        change: Callable[[DataFrame, str, DataFrame], None],
+        change: Callable[[DataFrame, DataFrame], None],
         shape: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Apply the files that are new to ``table``, and return the rows that ``shape`` made.
@@ -58,7 +57,7 @@ class _Export:
         if known is not None and files.isEmpty():
             log.info("%s already has every file", table.location)
         else:
-            change(rows, f"files-{uuid.uuid4().hex[:12]}", files)
+            change(rows, files)
         return rows
 
 

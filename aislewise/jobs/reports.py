@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from aislewise.operators import activity, categories, funnel, properties
 from aislewise.schemas import CATEGORIES, EVENTS, PROPERTIES
+from aislewise.session import side_by_side
 from aislewise.sources.csv_files import Locations, read_csv
 from aislewise.sources.feeds import read_feed
 from aislewise.sources.scratch import materialize
@@ -32,9 +33,16 @@ def report_event_statistics(
     totals = activity.event_profile(events).select(F.struct("*")).scalar()
     spread = activity.activity_summary(counts)
     summary = spread.withColumn("totals", totals).select("totals.*", *spread.columns)
-    StoredTable(spark, f"{report}/activity_histogram").replace(activity.activity_histogram(counts))
-    StoredTable(spark, f"{report}/events_per_weekday").replace(activity.events_per_weekday(events))
-    return StoredTable(spark, f"{report}/summary").replace(summary)
+    tables = {
+        "summary": summary,
+        "activity_histogram": activity.activity_histogram(counts),
+        "events_per_weekday": activity.events_per_weekday(events),
+    }
+
+    def write(name: str) -> DataFrame:
+        return StoredTable(spark, f"{report}/{name}").replace(tables[name])
+
+    return side_by_side(spark, write, tables)[0]
 
 
 def report_property_statistics(

@@ -33,12 +33,13 @@ def skew_join(
 
 
 def _long_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame | None, int]:
-    """The groups of more than ``limit`` rows, if any, and the size of the longest."""
+    """The groups of more than ``limit`` rows, if any, and the size of the longest of them."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    longest = sizes.agg(F.max("group_rows")).first()[0] or 0
-    if longest <= limit:
-        return None, longest
-    return materialize(sizes.where(F.col("group_rows") > limit), "long-groups"), longest
+    long_groups = sizes.where(F.col("group_rows") > limit)
+    longest = long_groups.orderBy(F.desc("group_rows")).first()
+    if longest is None:
+        return None, 0
+    return materialize(long_groups, "long-groups"), longest.group_rows
 
 
 def with_parts(rows: DataFrame, key: str, member: str, limit: int) -> tuple[DataFrame, bool]:

@@ -51,20 +51,18 @@ def best_matches(
     Items that score under a query's floor may be left out. ``barred`` lists forbidden matches
     as ascending query rows and their item ids, which must be among ``ids``.
     """
-    lengths = np.linalg.norm(items, axis=1)
-    longest_first = np.argsort(-lengths)
-    ids, items, lengths = ids[longest_first], items[longest_first], lengths[longest_first]
+    longest_first = np.argsort(-np.linalg.norm(items, axis=1))
+    ids, items = ids[longest_first], items[longest_first]
+    tiles = list(_tiles(items, max(FIRST_TILE, count)))
     by_id = np.argsort(ids)
     barred_rows, barred_columns = barred[0], by_id[np.searchsorted(ids[by_id], barred[1])]
 
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         chunk = slice(first, first + QUERIES_AT_ONCE)
         bars = slice(*np.searchsorted(barred_rows, [chunk.start, chunk.stop]))
-        chunk_bars = (barred_rows[bars] - first, barred_columns[bars])
-        rows, columns, scores = _scan(
-            queries[chunk], floors[chunk].copy(), chunk_bars, ids, items, lengths, count
-        )
-        yield rows + first, _places(rows), ids[columns], scores
+        lists = _Lists(queries[chunk], floors[chunk], ids, items, count)
+        lists.screen(tiles, barred_rows[bars] - first, barred_columns[bars])
+        yield lists.rows + first, _places(lists.rows), ids[lists.columns], lists.scores
 
     # An all-zero query scores every item 0, so ids alone decide.
     for row in np.flatnonzero(~queries.any(axis=1)):
@@ -74,40 +72,69 @@ def best_matches(
         yield rows, _places(rows), ids[columns], np.zeros(len(columns))
 
 
+def _tiles(items: np.ndarray, width: int) -> Iterator[tuple[int, float, np.ndarray]]:
+    """Runs of items as (first row, longest length, single-precision copy scaled by it)."""
+    start = 0
+    while start < len(items):
+        longest = np.linalg.norm(items[start])
+        yield start, longest, (items[start : start + width] / (longest or 1)).astype(np.float32)
+        start, width = start + width, min(2 * width, LARGEST_TILE)
+
+
 def _places(sorted_rows: np.ndarray) -> np.ndarray:
-    return (np.arange(len(sorted_rows)) - np.searchsorted(sorted_rows, sorted_rows)) + 1
-
-
-def _scan(queries, floors, barred, ids, items, lengths, count):
-    """Score ever shorter items, and retire a query once none of them can reach its list."""
-    reach = np.linalg.norm(queries, axis=1)
-    rows, columns, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    start, width = 0, max(FIRST_TILE, count)
-    while start < len(ids):
-        ceilings = reach * lengths[start]
-        is_active = (reach > 0) & (ceilings * (1 + SLACK) >= floors)
-        active = np.flatnonzero(is_active)
-        if not len(active):
-            break
-        rough = queries[active] @ items[start : start + width].T
-        here = is_active[barred[0]] & (barred[1] >= start) & (barred[1] < start + width)
-        rough[np.searchsorted(active, barred[0][here]), barred[1][here] - start] = -np.inf
-
-        needed = np.maximum(floors[active], np.finfo(float).min / 2)
-        if start == 0 and rough.shape[1] >= count:
-            needed = np.maximum(needed, np.partition(rough, -count, axis=1)[:, -count])
-        close = np.flatnonzero(rough >= (needed - SLACK * ceilings[active])[:, None])
-        new_rows, new_columns = active[close // rough.shape[1]], close % rough.shape[1] + start
-
-        rows, columns = np.append(rows, new_rows), np.append(columns, new_columns)
-        scores = np.append(scores, exact_dots(queries[new_rows], items[new_columns]))
-        order = np.lexsort((ids[columns], -scores, rows))
+    sizes = np.bincount(sorted_rows)
+    return np.arange(1, len(sorted_rows) + 1) - (np.cumsum(sizes) - sizes)[sorted_rows]
+
+
+class _Lists:
+    """The best items so far of a few queries, as (row, column, score) in the order of the lists."""
+
+    def __init__(
+        self, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, items: np.ndarray, count: int
+    ):
+        self._queries, self._floors = queries, floors.copy()
+        self._ids, self._items, self._count = ids, items, count
+        self.rows, self.columns = np.empty((2, 0), np.int64)
+        self.scores = np.empty(0)
+
+    def screen(self, tiles: list, barred_rows: np.ndarray, barred_columns: np.ndarray) -> None:
+        """Go through ever shorter items, and retire a query once none can reach its list."""
+        reach = np.linalg.norm(self._queries, axis=1)
+        units = (self._queries / np.where(reach > 0, reach, 1)[:, None]).astype(np.float32)
+        slack = 4 * (units.shape[1] + 2) * np.finfo(np.float32).eps
+        waiting = np.empty((2, 0), np.int64)
+        for start, longest, tile in tiles:
+            is_active = (reach > 0) & (reach * longest * (1 + SLACK) >= self._floors)
+            active = np.flatnonzero(is_active)
+            if not len(active):
+                break
+            rough = units[active] @ tile.T
+            offsets = barred_columns - start
+            here = is_active[barred_rows] & (offsets >= 0) & (offsets < len(tile))
+            rough[np.searchsorted(active, barred_rows[here]), offsets[here]] = -np.inf
+
+            needed = np.maximum(self._floors[active] / (reach[active] * (longest or 1)), -1)
+            if start == 0 and len(tile) >= self._count:
+                needed = np.maximum(needed, np.partition(rough, -self._count)[:, -self._count])
+            needed = (needed - slack).astype(np.float32)
+            hopeful = np.flatnonzero(rough.max(axis=1) >= needed)
+            close = np.flatnonzero(rough[hopeful] >= needed[hopeful, None])
+            found = [active[hopeful[close // len(tile)]], start + close % len(tile)]
+            waiting = np.hstack([waiting, found])
+            if waiting.shape[1] >= len(active) * self._count:
+                self._admit(*waiting)
+                waiting = waiting[:, :0]
+        self._admit(*waiting)
+
+    def _admit(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Score candidates exactly, keep the best, and raise the floors of full lists."""
+        scores = np.append(self.scores, exact_dots(self._queries[rows], self._items[columns]))
+        rows, columns = np.append(self.rows, rows), np.append(self.columns, columns)
+        order = np.lexsort((self._ids[columns], -scores, rows.astype(np.int16)))
         places = _places(rows[order])
-        last, kept = order[places == count], order[places <= count]
-        floors[rows[last]] = np.maximum(floors[rows[last]], scores[last])
-        rows, columns, scores = rows[kept], columns[kept], scores[kept]
-        start, width = start + width, min(2 * width, LARGEST_TILE)
-    return rows, columns, scores
+        last, kept = order[places == self._count], order[places <= self._count]
+        self._floors[rows[last]] = np.maximum(self._floors[rows[last]], scores[last])
+        self.rows, self.columns, self.scores = rows[kept], columns[kept], scores[kept]
 
 
 def count_ahead(

@@ -57,7 +57,7 @@ class FactorModel:
     def load(cls, spark: SparkSession, location: str) -> FactorModel:
         """The model saved last at ``location``."""
         versions = VersionedFolder(spark, location).versions()
-        models = [version for version in versions if version.label.startswith(MODEL_LABEL)]
+        models = [version for version in versions if version.kind == MODEL_LABEL]
         if not models:
             raise FileNotFoundError(f"no model has been saved at {location}")
         return cls.read_folder(spark, models[-1].location)

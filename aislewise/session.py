@@ -1,9 +1,16 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Applied only where the cluster or the caller has not chosen a value.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -33,3 +40,25 @@ def build_session(
         builder = builder.master(master)
     builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
     return apply_defaults(builder.getOrCreate())
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """``work`` for each item, from threads, so that one job's last tasks do not idle the cluster.
+
+    The threads inherit the caller's job group and scratch folder. After a failure, work that has
+    not started is dropped.
+    """
+    context = copy_context()
+
+    def run(item: Item) -> Result:
+        return context.copy().run(work, item)
+
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        # Each thread needs a copy of its own of the properties, so each is wrapped separately.
+        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

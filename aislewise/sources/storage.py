@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.isFile(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The total size of the files at or below ``location``."""
+    files, path = _open(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     files, path = _open(spark, location)
@@ -89,8 +95,13 @@ def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
         files.delete(path, True)
 
 
-def write_new_folder(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
-    """Have ``write`` fill a folder that then appears at ``location`` whole, or not at all."""
+def write_new_folder(
+    spark: SparkSession, location: str, write: Callable[[str], None]
+) -> Callable[[], None]:
+    """Have ``write`` fill a folder that then appears at ``location`` whole, or not at all.
+
+    Returns a function that removes the new folder again, which is the only way to do so.
+    """
     files, target = _open(spark, location)
     if files.exists(target):
         raise FileExistsError(f"{location} already exists")
@@ -99,6 +110,7 @@ def write_new_folder(spark: SparkSession, location: str, write: Callable[[str],
         write(f"{staging}/output")
         if files.exists(target) or not files.rename(_open(spark, f"{staging}/output")[1], target):
             raise OSError(f"could not publish {location}; is another job writing there?")
+    return lambda: files.delete(target, True)
 
 
 def replace_file(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:

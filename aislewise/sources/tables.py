@@ -1,8 +1,9 @@
 """Parquet tables that jobs can replace, append to or upsert into, with no table format installed.
 
-    <location>/v00000001-full/rows/            every row
-    <location>/v00000002-append-<name>/rows/   rows that one load added
-    <location>/v00000003-upsert-<name>/rows/   only the keys that one upsert touched
+    <location>/v00000001-full/rows/       every row
+    <location>/v00000002-append/rows/     rows that one load added
+    <location>/v00000003-upsert/rows/     only the keys that one upsert touched
+    <location>/v00000035-folded-3/rows/   versions 3 to 34, combined
 
 The table is its newest full version together with the changes after it. A change therefore costs
 its own size, not the table's, and is applied entirely or not at all.
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.sources import storage
 from aislewise.sources.versions import Version, VersionedFolder
 
-MAX_UPSERTS = 32
+MAX_VERSIONS = 32
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+_FULL, _APPEND, _UPSERT, _FOLDED = "full", "append", "upsert", "folded"
 
 
 class StoredTable:
@@ -25,7 +26,10 @@ class StoredTable:
 
     ``combine`` is needed for upserts only. It reduces stored and changed rows to one row per
     key, for example by summing counts, and must not depend on how rows are grouped or ordered.
-    After ``max_upserts`` upserts the changes are folded into a new full version.
+
+    Once upserts have spread the table over ``max_versions``, the newest are folded into one.
+    Versions that this object wrote are removed one fold after the one that superseded them,
+    which gives running readers time to finish.
     """
 
     def __init__(
@@ -33,12 +37,12 @@ class StoredTable:
         spark: SparkSession,
         location: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_upserts: int = MAX_UPSERTS,
+        max_versions: int = MAX_VERSIONS,
     ):
         self.spark = spark
         self.location = location
         self._combine = combine
-        self._max_upserts = max_upserts
+        self._max_versions = max_versions
         self._folder = VersionedFolder(spark, location)
 
     def exists(self) -> bool:
@@ -46,58 +50,71 @@ class StoredTable:
         return bool(self._folder.versions())
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not alter the returned frame."""
-        live = self._live()
+        """The table as it is now; later changes do not show in the returned frame."""
+        live = _live(self._folder.versions())
         if not live:
             raise FileNotFoundError(f"no table has been stored at {self.location}")
-        rows = self.spark.read.parquet(*(f"{version.location}/rows" for version in live))
-        if not any(version.label.startswith(_UPSERT) for version in live[1:]):
-            return rows
-        if self._combine is None:
-            raise ValueError(f"{self.location} holds upserts; open it with its combine rule")
-        return self._combine(rows)
+        return self._rows(live)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         version = self._commit(_FULL, rows, None)
         return self.spark.read.schema(rows.schema).parquet(f"{version.location}/rows")
 
-    def append(self, rows: DataFrame, name: str, ledger: DataFrame | None = None) -> None:
-        """Add ``rows``, unless a change of this ``name`` is already in.
+    def append(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
+        """Add ``rows``. ``ledger`` is a small note of their origin, committed along with them."""
+        self._commit(_APPEND, rows, ledger)
 
-        ``ledger`` is a small note of where the rows came from, committed together with them.
-        """
-        if name not in self.change_names():
-            self._commit(f"{_APPEND}-{name}", rows, ledger)
+    def upsert(self, rows: DataFrame, ledger: DataFrame | None = None, name: str = "") -> None:
+        """Like ``append``, for ``rows`` that have distinct keys and are to be combined in.
 
-    def upsert(self, rows: DataFrame, name: str, ledger: DataFrame | None = None) -> None:
-        """Like ``append``, for ``rows`` that have distinct keys and are to be combined in."""
-        if name in self.change_names():
+        An upsert is skipped if a recent one had the same ``name``, so that it can be retried.
+        """
+        if name in self.upsert_names():
             return
-        if len(self._live()) > self._max_upserts:
-            self._commit(_FULL, self.read(), self.ledger())
-        self._commit(f"{_UPSERT}-{name}", rows, ledger)
+        versions = self._folder.versions()
+        live = _live(versions)
+        if len(live) >= self._max_versions:
+            self._fold(live)
+            self._folder.remove_own(version for version in versions if version not in live)
+        self._commit(f"{_UPSERT}-{name}" if name else _UPSERT, rows, ledger)
 
-    def change_names(self) -> list[str]:
-        """The names of the appends and upserts so far, oldest first."""
-        labels = (version.label for version in self._folder.versions())
-        return [label.partition("-")[2] for label in labels if label != _FULL]
+    def upsert_names(self) -> list[str]:
+        """The names of the upserts that are still on disk, which include the latest."""
+        return [v.detail for v in self._folder.versions() if v.kind == _UPSERT and v.detail]
 
     def ledger(self) -> DataFrame | None:
         """The ledger rows of every change since the table was last replaced, if any."""
-        locations = (f"{version.location}/ledger" for version in self._live())
-        present = [location for location in locations if storage.exists(self.spark, location)]
-        return self.spark.read.parquet(*present) if present else None
+        return self._ledger(_live(self._folder.versions()))
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to remove."""
-        live = self._live()
-        return [version.location for version in self._folder.versions() if version not in live]
-
-    def _live(self) -> list[Version]:
         versions = self._folder.versions()
-        start = max((i for i, version in enumerate(versions) if version.label == _FULL), default=0)
-        return versions[start:]
+        return sorted(version.location for version in set(versions) - set(_live(versions)))
+
+    def _rows(self, versions: list[Version]) -> DataFrame:
+        rows = self.spark.read.parquet(*(f"{version.location}/rows" for version in versions))
+        if all(version.kind == _APPEND for version in versions[1:]):
+            return rows
+        if self._combine is None:
+            raise ValueError(f"{self.location} holds upserts; open it with its combine rule")
+        return self._combine(rows)
+
+    def _ledger(self, versions: list[Version]) -> DataFrame | None:
+        locations = (f"{version.location}/ledger" for version in versions)
+        present = [location for location in locations if storage.exists(self.spark, location)]
+        return self.spark.read.parquet(*present) if present else None
+
+    def _fold(self, live: list[Version]) -> None:
+        """Combine versions, sparing the oldest while each outweighs all that came after it."""
+        sizes = [storage.size_in_bytes(self.spark, version.location) for version in live]
+        spared = 0
+        while spared < len(live) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        # The label covers whatever earlier folds covered, as those may be removed some day.
+        first_covered = live[spared - 1].number + 1 if spared else 1
+        folded = live[spared:]
+        self._commit(f"{_FOLDED}-{first_covered}", self._rows(folded), self._ledger(folded))
 
     def _commit(self, label: str, rows: DataFrame, ledger: DataFrame | None) -> Version:
         def write(folder: str) -> None:
@@ -106,3 +123,13 @@ class StoredTable:
                 ledger.write.parquet(f"{folder}/ledger")
 
         return self._folder.commit(label, write)
+
+
+def _live(versions: list[Version]) -> list[Version]:
+    """The versions that no later one has replaced or folded."""
+    live = []
+    for version in versions:
+        if version.kind in (_FULL, _FOLDED):
+            live = [older for older in live if older.number < int(version.detail or 0)]
+        live.append(version)
+    return live

@@ -1,7 +1,7 @@
 """A folder of numbered versions, each of which appears whole and never changes."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -13,31 +13,46 @@ _VERSION_NAME = re.compile(r"v(\d{8})-(.+)")
 
 @dataclass(frozen=True)
 class Version:
+    """One version, whose folder is labelled ``<kind>`` or ``<kind>-<detail>``."""
+
     number: int
-    label: str
+    kind: str
+    detail: str
     location: str
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """Replaces an output by adding a newer version, so a stopped job damages nothing.
 
     Readers of an older version are undisturbed. One job at a time may write to a folder.
     """
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+        self._removers: dict[Version, Callable[[], None]] = {}
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
         matches = map(_VERSION_NAME.fullmatch, storage.visible_names(self.spark, self.location))
         return [self._version(int(match[1]), match[2]) for match in matches if match]
 
+    def next_number(self) -> int:
+        """The number that the next version will have."""
+        return max((version.number for version in self.versions()), default=0) + 1
+
     def commit(self, label: str, write: Callable[[str], None]) -> Version:
         """Add the next version; ``write`` is given the folder to fill."""
-        version = self._version(max((v.number for v in self.versions()), default=0) + 1, label)
-        storage.write_new_folder(self.spark, version.location, write)
+        version = self._version(self.next_number(), label)
+        self._removers[version] = storage.write_new_folder(self.spark, version.location, write)
         return version
 
+    def remove_own(self, versions: Iterable[Version]) -> None:
+        """Remove those of ``versions`` that this very object committed, and no others."""
+        for version in versions:
+            if version in self._removers:
+                self._removers.pop(version)()
+
     def _version(self, number: int, label: str) -> Version:
-        return Version(number, label, f"{self.location}/v{number:08d}-{label}")
+        kind, _, detail = label.partition("-")
+        return Version(number, kind, detail, f"{self.location}/v{number:08d}-{label}")

@@ -8,7 +8,7 @@ from aislewise.functions.csv_records import accepted_records
 from aislewise.operators.properties import current_values
 from aislewise.schemas import PROPERTIES
 from aislewise.sources.tables import StoredTable
-from aislewise.streaming.batches import for_each_batch
+from aislewise.streaming.batches import start
 
 
 def item_state_table(spark: SparkSession, location: str) -> StoredTable:
@@ -27,6 +27,5 @@ def keep_item_state(
     table = item_state_table(messages.sparkSession, location)
     of_items = messages.where(F.col("topic") == PROPERTIES.topic)
     snapshots = accepted_records(of_items, "payload", PROPERTIES.schema)
-    return for_each_batch(
-        snapshots, lambda batch, name: table.upsert(current_values(batch), name), progress, every
-    )
+    writer = snapshots.writeStream.foreachBatch(lambda rows, _: table.upsert(current_values(rows)))
+    return start(writer, progress, every)

@@ -38,25 +38,39 @@ def test_replacing_leaves_earlier_readers_undisturbed(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/v00000001-full"]
 
 
-def test_upserts_count_once_through_compaction(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), add_up, max_upserts=2)
-    for name in ["1", "2", "2", "3", "4", "1", "5"]:
-        table.upsert(counts(spark, (None, 1), (name, 1)), name, ledger=counts(spark, (name, 0)))
-    assert rows_of(table.read()) == [(None, 5), *((name, 1) for name in "12345")]
-    assert rows_of(table.ledger()) == [(name, 0) for name in "12345"]
-    assert len(table.superseded()) == 3
+def test_upserts_count_once_through_retries_and_folding(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), add_up, max_versions=3)
+    for name in "12234456":
+        table.upsert(counts(spark, (None, 1), (name, 1)), counts(spark, (name, 0)), name)
+    assert rows_of(table.read()) == [(None, 6), *((name, 1) for name in "123456")]
+    assert rows_of(table.ledger()) == [(name, 0) for name in "123456"]
     with pytest.raises(ValueError, match="combine"):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_small_upserts_neither_pile_up_nor_rewrite_a_large_table(spark, tmp_path):
+    large = spark.range(50_000).selectExpr("string(id) AS key", "1L AS n")
+    for rows in (counts(spark), large):
+        StoredTable(spark, str(tmp_path)).replace(rows)
+    StoredTable(spark, str(tmp_path), add_up).upsert(counts(spark, ("7", 1)))
+    table = StoredTable(spark, str(tmp_path), add_up, max_versions=3)
+    for _ in range(6):
+        table.upsert(counts(spark, ("7", 1)))
+    assert rows_of(table.read().where("n > 1")) == [("7", 8)]
+    assert len(list(tmp_path.iterdir())) == 7
+    assert f"{tmp_path}/v00000002-full" not in table.superseded()
+    # What another writer left behind is listed, but never removed.
+    assert f"{tmp_path}/v00000001-full" in table.superseded()
+
+
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), add_up)
     table.replace(counts(spark, ("a", 1)))
     failing = spark.range(9).select(F.lit("a").alias("key"), F.expr("1 div (id - 7)").alias("n"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.upsert(failing, "change")
+        table.upsert(failing, name="change")
     assert [path.name for path in tmp_path.iterdir()] == ["v00000001-full"]
-    table.upsert(counts(spark, ("a", 2)), "change")
+    table.upsert(counts(spark, ("a", 2)), name="change")
     assert rows_of(table.read()) == [("a", 3)]
 
 
