@@ -1,6 +1,6 @@
 """The dense matrix arithmetic that tasks do on the bounded blocks that Spark hands them.
 
-A fast matrix product may round the same dot product differently in different places. It is
+The last digits of a fast matrix product depend on where in the matrix a vector stands. It is
 therefore used only to screen items; every close call is settled by ``exact_dots``, so that equal
 vectors always tie and results do not depend on how the rows were partitioned.
 """
@@ -77,10 +77,15 @@ def _tiles(items: np.ndarray, width: int) -> Iterator[tuple[int, float, np.ndarr
     start = 0
     while start < len(items):
         longest = np.linalg.norm(items[start])
-        yield start, longest, (items[start : start + width] / (longest or 1)).astype(np.float32)
+        yield start, longest, _single(items[start : start + width] / (longest or 1))
         start, width = start + width, min(2 * width, LARGEST_TILE)
 
 
+def _single(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length up to 1 in single precision, without terms whose underflow is slow."""
+    return np.where(np.abs(vectors) < SLACK, 0, vectors).astype(np.float32)
+
+
 def _places(sorted_rows: np.ndarray) -> np.ndarray:
     sizes = np.bincount(sorted_rows)
     return np.arange(1, len(sorted_rows) + 1) - (np.cumsum(sizes) - sizes)[sorted_rows]
@@ -90,7 +95,12 @@ class _Lists:
     """The best items so far of a few queries, as (row, column, score) in the order of the lists."""
 
     def __init__(
-        self, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, items: np.ndarray, count: int
+        self,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        ids: np.ndarray,
+        items: np.ndarray,
+        count: int,
     ):
         self._queries, self._floors = queries, floors.copy()
         self._ids, self._items, self._count = ids, items, count
@@ -100,7 +110,7 @@ class _Lists:
     def screen(self, tiles: list, barred_rows: np.ndarray, barred_columns: np.ndarray) -> None:
         """Go through ever shorter items, and retire a query once none can reach its list."""
         reach = np.linalg.norm(self._queries, axis=1)
-        units = (self._queries / np.where(reach > 0, reach, 1)[:, None]).astype(np.float32)
+        units = _single(self._queries / np.where(reach > 0, reach, 1)[:, None])
         slack = 4 * (units.shape[1] + 2) * np.finfo(np.float32).eps
         waiting = np.empty((2, 0), np.int64)
         for start, longest, tile in tiles:
@@ -181,6 +191,11 @@ def cone_ceilings(
     return reach * longest * alignment
 
 
+def preferences(queries: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """The place, from 0, that each query gives each choice by their dot product."""
+    return np.argsort(np.argsort(-(queries @ choices.T), kind="stable"))
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -107,7 +107,8 @@ def test_lookup_in_several_histories(spark, snapshots, events, limit):
         for event in events
         if event[3] == item and latest_before(history, event[0])
     ]
-    timeline = Timeline(frame(spark, "item_properties", snapshots), "value", "property", limit=limit)
+    table = frame(spark, "item_properties", snapshots)
+    timeline = Timeline(table, "value", "property", limit=limit)
     assert rows_of(timeline.join(frame(spark, "shop_events", events))) == in_order(expected)
 
 
