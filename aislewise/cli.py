@@ -1,4 +1,4 @@
-"""Run a job, or SQL over a folder of tables, from the command line.
+"""Run a job, a named query or SQL from the command line.
 
 A job's command is its function's name, and its options are the function's parameters.
 """
@@ -12,11 +12,22 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs import catalogue, loads, models, reports, streams
+from aislewise.plans.index import named_queries
 from aislewise.plans.shop import Shop
 from aislewise.recommender.model import AlsParams
 from aislewise.recommender.selection import parameter_grid
 from aislewise.session import build_session
 from aislewise.sources.csv_files import Locations
+from aislewise.sources.tables import StoredTable
+
+
+def query(spark: SparkSession, folder: str, name: str, output: str | None = None) -> DataFrame:
+    """Run a named query over the shop's tables in a folder, and store it at ``output`` if given."""
+    queries = named_queries()
+    if name not in queries:
+        raise ValueError(f"unknown query {name!r}; choose from {', '.join(sorted(queries))}")
+    result = queries[name](spark, folder)
+    return StoredTable(spark, output).replace(result) if output else result
 
 
 def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
@@ -40,6 +51,7 @@ COMMANDS = (
     catalogue.apply_category_changes,
     models.train_and_evaluate,
     models.fit_model,
+    models.evaluate_model,
     models.refresh_model,
     models.recommend,
     models.export_recommendations,
@@ -53,6 +65,7 @@ COMMANDS = (
     streams.track_item_state,
     streams.score_events,
     streams.retrain_from_topic,
+    query,
     sql,
 )
 

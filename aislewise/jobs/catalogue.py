@@ -68,12 +68,13 @@ def export_event_features(
     ancestor_map: str,
     output: str,
     format: str = "csv",
-    view: str = "event_features",
+    name: str = "event_features",
+    temporary: bool = False,
 ) -> DataFrame:
     """Write every event with its weight, its root category and the recency of its properties.
 
     Roots come from the export at ``ancestor_map``, which is made from ``tree`` if it is absent.
-    The written table is left as the SQL view ``view``.
+    SQL finds the written table as ``name``: in the catalog, or if ``temporary`` in this session.
     """
     if storage.exists(spark, ancestor_map):
         ancestors = read_exported_csv(spark, ancestor_map, ANCESTOR_MAP)
@@ -84,8 +85,9 @@ def export_event_features(
         read_feed(spark, PROPERTIES, properties, format),
         ancestors,
     )
-    written = StoredTable(spark, output).replace(enriched)
-    written.createOrReplaceTempView(view)
+    table = StoredTable(spark, output)
+    written = table.replace(enriched)
+    table.publish_as(name, temporary)
     return written
 
 

@@ -11,7 +11,7 @@ from aislewise.schemas import CATEGORIES, EVENTS, PROPERTIES
 from aislewise.session import side_by_side
 from aislewise.sources.csv_files import Locations, read_csv
 from aislewise.sources.feeds import read_feed
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import materialize, persisted
 from aislewise.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -23,12 +23,12 @@ def report_event_statistics(
     """Count events, visitors and items, and describe how events spread over visitors.
 
     Writes the tables ``summary``, ``activity_histogram`` and ``events_per_weekday`` under
-    ``report``, and leaves the views ``shop_events`` and ``events_per_visitor`` for SQL.
+    ``report``, and leaves the views ``report_events`` and ``report_visitor_counts`` for SQL.
     """
     events = materialize(read_feed(spark, EVENTS, source, format), "events")
-    counts = materialize(activity.events_per_visitor(events), "events-per-visitor")
-    events.createOrReplaceTempView(EVENTS.table)
-    counts.createOrReplaceTempView("events_per_visitor")
+    counts = activity.events_per_visitor(events)
+    events.createOrReplaceTempView("report_events")
+    counts.createOrReplaceTempView("report_visitor_counts")
 
     totals = activity.event_profile(events).select(F.struct("*")).scalar()
     spread = activity.activity_summary(counts)
@@ -42,7 +42,8 @@ def report_event_statistics(
     def write(name: str) -> DataFrame:
         return StoredTable(spark, f"{report}/{name}").replace(tables[name])
 
-    return side_by_side(spark, write, tables)[0]
+    with persisted(counts):
+        return side_by_side(spark, write, tables)[0]
 
 
 def report_property_statistics(
@@ -50,12 +51,12 @@ def report_property_statistics(
 ) -> DataFrame:
     """Count the snapshots, distinct values, items and property names in any number of files.
 
-    Leaves the views ``item_properties`` and ``distinct_property_values`` for SQL.
+    Leaves the views ``report_snapshots`` and ``report_distinct_values`` for SQL.
     """
     snapshots = read_feed(spark, PROPERTIES, source, format)
     values = properties.distinct_values(snapshots)
-    properties.with_readable_time(snapshots).createOrReplaceTempView(PROPERTIES.table)
-    values.createOrReplaceTempView("distinct_property_values")
+    properties.with_readable_time(snapshots).createOrReplaceTempView("report_snapshots")
+    values.createOrReplaceTempView("report_distinct_values")
     return StoredTable(spark, report).replace(properties.property_profile(values))
 
 
@@ -69,13 +70,13 @@ def report_category_statistics(
     """Count the tree's rows, categories, parentless rows and distinct edges.
 
     The types of CSV files are inferred unless a ``schema`` is given; only then are malformed
-    lines left out. Leaves the view ``category_tree`` for SQL.
+    lines left out. Leaves the view ``report_tree`` for SQL.
     """
     if format == "csv":
         tree = read_csv(spark, source, schema)
     else:
         tree = read_feed(spark, CATEGORIES, source, format)
-    tree.createOrReplaceTempView(CATEGORIES.table)
+    tree.createOrReplaceTempView("report_tree")
     return StoredTable(spark, report).replace(categories.tree_profile(tree))
 
 

@@ -49,6 +49,7 @@ def buyer_order() -> list[Column]:
 def top_buyers(funnel: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` visitors of a funnel with most purchases, with their ``place`` from 1."""
     leaders = funnel.orderBy(*buyer_order()).limit(count)
+    # The window sees only the rows that are left after the limit.
     return leaders.select(F.row_number().over(Window.orderBy(*buyer_order())).alias("place"), "*")
 
 

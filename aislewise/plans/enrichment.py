@@ -99,7 +99,7 @@ def event_feature_export(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     inputs = map(shop.location, ("shop_events", "item_properties", "category_tree"))
     outputs = shop.scratch("ancestors"), shop.scratch("features")
-    return export_event_features(spark, *inputs, *outputs, "parquet")
+    return export_event_features(spark, *inputs, *outputs, "parquet", temporary=True)
 
 
 EVENT_FEATURE_EXPORT_SQL = f"""

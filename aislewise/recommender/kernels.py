@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 
 # Far above the rounding error of a dot product, relative to the lengths of its two vectors.
 SLACK = 1e-12
-QUERIES_AT_ONCE = 256
-FIRST_TILE, LARGEST_TILE = 256, 2048
+QUERIES_AT_ONCE = 512
+FIRST_TILE, LARGEST_TILE = 256, 1024
 SCORES_AT_ONCE = 2**21
 
 

@@ -33,14 +33,13 @@ ITEM_FACTORS = _schema(itemid=_LONG, features=_VECTOR)
 
 @dataclass(frozen=True)
 class Feed:
-    """One of the shop's three kinds of record, with its SQL name and the topic that carries it."""
+    """One of the shop's three kinds of record, with the topic that carries it."""
 
-    table: str
     topic: str
     schema: StructType
 
 
-EVENTS = Feed("shop_events", "events", SHOP_EVENTS)
-PROPERTIES = Feed("item_properties", "items", ITEM_PROPERTIES)
-CATEGORIES = Feed("category_tree", "categories", CATEGORY_TREE)
+EVENTS = Feed("events", SHOP_EVENTS)
+PROPERTIES = Feed("items", ITEM_PROPERTIES)
+CATEGORIES = Feed("categories", CATEGORY_TREE)
 FEEDS = (EVENTS, PROPERTIES, CATEGORIES)

@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for, and running jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,10 +14,8 @@ Result = TypeVar("Result")
 
 # Applied only where the cluster or the caller has not chosen a value.
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Without this, Spark leaves a skewed join whole whenever the next step could reuse its
-    # partitioning, and the promoted item or the crawler ends up in a single task.
+    # Without this, adaptive execution leaves a skewed join whole whenever the next step could
+    # reuse its partitioning, and the promoted item or the crawler ends up in a single task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -29,6 +28,17 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting for a block. A stream that is started in the block keeps the value."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def build_session(
     app_name: str = "aislewise",
     master: str | None = None,

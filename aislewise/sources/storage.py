@@ -21,6 +21,12 @@ def _open(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of ``location``, with its file system's scheme."""
+    files, path = _open(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     files, path = _open(spark, location)

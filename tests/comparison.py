@@ -30,15 +30,15 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
         expected = _in_order(connection.sql(sql).to_arrow_table())
     actual = _in_order(result.toArrow())
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, folder
     for name in actual.column_names:
-        ours, theirs = actual[name], expected[name]
+        ours, theirs, where = actual[name], expected[name], f"{name} in {folder}"
         if pa.types.is_nested(ours.type):
-            assert ours.to_pylist() == theirs.to_pylist(), name
+            assert ours.to_pylist() == theirs.to_pylist(), where
             continue
-        assert ours.type == theirs.type, name
+        assert ours.type == theirs.type, where
         if pa.types.is_floating(ours.type):
-            assert ours.is_null().equals(theirs.is_null()), name
-            np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-12, err_msg=name)
+            assert ours.is_null().equals(theirs.is_null()), where
+            np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-12, err_msg=where)
         else:
-            assert ours.equals(theirs), name
+            assert ours.equals(theirs), where

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         # Far from UTC and not on the hour, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

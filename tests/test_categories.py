@@ -97,8 +97,8 @@ def test_event_features_use_an_existing_map_and_can_be_queried(spark, tmp_path):
     properties = write_lines(tmp_path / "properties.csv", PROPERTY_HEADER, *snapshots)
     ancestors = write_lines(tmp_path / "map.csv", "categoryid,ancestorid", "3,77")
     output = str(tmp_path / "features")
-    catalogue.export_event_features(spark, events, properties, "no tree", ancestors, output)
-    features = spark.sql("SELECT ancestorid, properties, weight_sum FROM event_features")
+    catalogue.export_event_features(spark, events, properties, "none", ancestors, output, name="f")
+    features = spark.newSession().sql("SELECT ancestorid, properties, weight_sum FROM f")
     assert rows_of(features) == [(77, 1, 2.0)]
 
 

@@ -5,10 +5,13 @@ import logging
 import pytest
 
 from aislewise import cli
-from aislewise.jobs import loads, reports
+from aislewise.jobs import loads, models, reports
+from aislewise.plans import saved_model
+from aislewise.plans.shop import Shop
 from aislewise.recommender.model import AlsParams, FactorModel
 from aislewise.sources import storage
 from aislewise.sources.tables import StoredTable
+from tests.comparison import assert_matches_sql
 from tests.samples import CATEGORY_HEADER, EVENT_HEADER, PROPERTY_HEADER, rows_of, write_lines
 
 
@@ -71,16 +74,16 @@ def test_the_event_report_writes_its_charts_and_leaves_views(spark, tmp_path):
     assert written("summary") == [pytest.approx((3, 2, 2, 1.5, 2, 0.5**0.5, 1.5, 1, 0))]
     assert written("activity_histogram") == [(-1, -0.5, 1), (1, 0.5, 1)]
     assert written("events_per_weekday") == [(3, "Thursday", 2), (4, "Friday", 1)]
-    assert spark.table("shop_events").count() == 3
-    assert rows_of(spark.table("events_per_visitor")) == [(1, 2), (2, 1)]
+    assert spark.table("report_events").count() == 3
+    assert rows_of(spark.table("report_visitor_counts")) == [(1, 2), (2, 1)]
 
 
 def test_the_property_report_appends_its_files(spark, tmp_path):
     files = [write_lines(tmp_path / f"{n}.csv", PROPERTY_HEADER, f"{n},1,size,9") for n in (1, 2)]
     profile = reports.report_property_statistics(spark, files, str(tmp_path / "report"))
     assert rows_of(profile) == [(2, 1, 1, 1)]
-    assert spark.table("item_properties").count() == 2
-    assert rows_of(spark.table("distinct_property_values")) == [(1, "size", "9", 2)]
+    assert spark.table("report_snapshots").count() == 2
+    assert rows_of(spark.table("report_distinct_values")) == [(1, "size", "9", 2)]
 
 
 @pytest.mark.parametrize(
@@ -90,7 +93,7 @@ def test_the_tree_report_infers_types_unless_it_is_given_them(spark, tmp_path, s
     source = write_lines(tmp_path / "a.csv", CATEGORY_HEADER, "1,", "2,1", "02,1", "3,NA")
     profile = reports.report_category_statistics(spark, source, f"{tmp_path}/out", schema=schema)
     assert rows_of(profile) == [(4, 3, 2, 3)]
-    assert dict(spark.table("category_tree").dtypes)["parentid"] == id_type
+    assert dict(spark.table("report_tree").dtypes)["parentid"] == id_type
 
 
 def test_the_funnel_report_is_written_most_purchases_first(spark, awkward_shop, tmp_path, caplog):
@@ -119,6 +122,23 @@ def test_the_command_line_runs_sql(awkward_shop, capsys):
     assert " 541|" in capsys.readouterr().out
 
 
+def test_the_command_line_stores_a_named_query(spark, awkward_shop, tmp_path):
+    cli.main(["query", "--folder", awkward_shop, "--name", "top_buyers", "--output", str(tmp_path)])
+    assert StoredTable(spark, str(tmp_path)).read().count() == 20
+    with pytest.raises(ValueError, match="top_buyers"):
+        cli.main(["query", "--folder", awkward_shop, "--name", "top_sellers"])
+
+
+def test_a_model_is_evaluated_on_a_stored_ratings_table(spark, awkward_shop, tmp_path):
+    shop, table, model = Shop(spark, awkward_shop), f"{tmp_path}/ratings", f"{tmp_path}/model"
+    loads.store_ratings(spark, shop.location("shop_events"), table, "parquet")
+    shop.saved_model().save(model)
+    report = models.evaluate_model(spark, table, model, "ratings")
+    assert_matches_sql(report.ranking, awkward_shop, saved_model.PERCENTILE_RANKING_SQL)
+    assert_matches_sql(report.squared_error, awkward_shop, saved_model.RATING_MSE_SQL)
+    assert_matches_sql(report.cold_start, awkward_shop, saved_model.COLD_START_REPORT_SQL)
+
+
 @pytest.mark.parametrize("job", cli.COMMANDS)
 def test_every_command_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stop:

@@ -1,30 +1,38 @@
 """Every query that has a SQL statement agrees with it, on ordinary, awkward and empty tables."""
 
-import pkgutil
-from importlib import import_module
-
 import pytest
 
-from aislewise import plans
+from aislewise.plans import funnel, properties, ratings
+from aislewise.plans.enrichment import top_items_per_root_category
+from aislewise.plans.index import named_queries, sql_statement
+from aislewise.session import side_by_side
 from tests.comparison import assert_matches_sql
 
-MODULES = [import_module(m.name) for m in pkgutil.iter_modules(plans.__path__, "aislewise.plans.")]
-STATED_QUERIES = [
-    pytest.param(getattr(module, name[:-4].lower()), sql, id=name[:-4].lower())
-    for module in MODULES
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL")
-]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("shop", ["sample_shop", "awkward_shop", "empty_shop"])
-@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_sql(spark, request, shop, query, sql, capsys):
-    folder = request.getfixturevalue(shop)
-    result = query(spark, folder)
-    assert_matches_sql(result, folder, sql)
+@pytest.mark.parametrize("query", [q for q in named_queries().values() if sql_statement(q)])
+def test_query_matches_its_sql(spark, sample_shop, awkward_shop, empty_shop, query, capsys):
+    def check(folder: str) -> None:
+        result = query(spark.newSession(), folder)
+        assert_matches_sql(result, folder, sql_statement(query))
+        result.explain()
+
+    side_by_side(spark, check, [sample_shop, awkward_shop, empty_shop])
+    plans = capsys.readouterr().out
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]
+
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (funnel.action_counts, "ReadSchema: struct<event:string>"),
+        (funnel.top_buyers, "TakeOrderedAndProject"),
+        (ratings.implicit_ratings, "partial_sum(UnscaledValue("),
+        (properties.item_category_values, "EqualTo(property,categoryid)"),
+        (top_items_per_root_category, "row_number(), 10, Partial"),
+    ],
+)
+def test_work_is_cut_down_before_it_is_shuffled(spark, awkward_shop, query, expected, capsys):
+    query(spark, awkward_shop).explain("formatted")
+    assert expected in capsys.readouterr().out
