@@ -87,7 +87,10 @@ def export_event_features(
     )
     table = StoredTable(spark, output)
     written = table.replace(enriched)
-    table.publish_as(name, temporary)
+    if temporary:
+        written.createOrReplaceTempView(name)
+    else:
+        table.publish_as(name)
     return written
 
 

@@ -69,8 +69,8 @@ def report_category_statistics(
 ) -> DataFrame:
     """Count the tree's rows, categories, parentless rows and distinct edges.
 
-    The types of CSV files are inferred unless a ``schema`` is given; only then are malformed
-    lines left out. Leaves the view ``report_tree`` for SQL.
+    The types of CSV files are inferred unless a ``schema`` is given. Leaves the view
+    ``report_tree`` for SQL.
     """
     if format == "csv":
         tree = read_csv(spark, source, schema)

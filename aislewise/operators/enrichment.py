@@ -3,12 +3,15 @@
 ``ancestors`` is always a map of ``categoryid`` to ``ancestorid``, freshly computed or exported.
 """
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.actions import DEFAULT_WEIGHTS, EventWeights
 from aislewise.functions.times import recency_weight
 from aislewise.operators.activity import active_items
+from aislewise.operators.categories import ancestor_map
 from aislewise.operators.properties import (
     category_snapshots,
     category_values,
@@ -18,6 +21,7 @@ from aislewise.operators.properties import (
 from aislewise.operators.ratings import rated_events, with_event_rating
 from aislewise.operators.skew import skew_join
 from aislewise.operators.timeline import Timeline
+from aislewise.session import side_by_side
 from aislewise.sources.scratch import materialize
 
 _COPIES_PER_ROW = 4096
@@ -39,11 +43,6 @@ def items_in_categories(
     return matches.join(active_items(events), "itemid", "left_semi")
 
 
-def rooted_snapshots(properties: DataFrame, ancestors: DataFrame) -> DataFrame:
-    """Category snapshots with the category's root as ``ancestorid``, null if it has none."""
-    return skew_join(category_snapshots(properties), ancestors, "categoryid", "left")
-
-
 def all_root_categories(
     events: DataFrame, properties: DataFrame, ancestors: DataFrame
 ) -> DataFrame:
@@ -52,7 +51,7 @@ def all_root_categories(
     Weekly snapshots mostly repeat a root, so they cross the shuffle as one row with a count
     and are multiplied out only after the join.
     """
-    rooted = rooted_snapshots(properties, ancestors).where(F.isnotnull("ancestorid"))
+    rooted = skew_join(category_snapshots(properties), ancestors.dropna(), "categoryid")
     still_to_copy = F.explode(F.sequence(F.col("count"), F.lit(1), F.lit(-_COPIES_PER_ROW)))
     roots = rooted.groupBy("itemid", "ancestorid").count().withColumn("count", still_to_copy)
     copies = F.array_repeat("ancestorid", F.least("count", F.lit(_COPIES_PER_ROW)).cast("int"))
@@ -65,21 +64,18 @@ def category_timeline(properties: DataFrame) -> Timeline:
     return Timeline(category_snapshots(properties), "categoryid", changes_only=True)
 
 
-class RootTimeline:
-    """Looks up the ``categoryid`` and its root ``ancestorid`` that an item had at a given time.
-
-    Roots are attached to the snapshots beforehand, so the events are joined only once.
-    """
+def root_timeline(properties: DataFrame, tree: DataFrame) -> Timeline:
+    """Looks up the ``categoryid`` of the time and its root ``ancestorid``, which may be null."""
+    timeline, ancestors = side_by_side(
+        tree.sparkSession, call, [lambda: category_timeline(properties), lambda: ancestor_map(tree)]
+    )
+    return timeline.with_details(ancestors, "categoryid")
 
-    def __init__(self, properties: DataFrame, ancestors: DataFrame):
-        snapshots = rooted_snapshots(properties, ancestors)
-        filed = snapshots.withColumn("filed", F.struct("categoryid", "ancestorid"))
-        self._timeline = Timeline(filed, "filed", changes_only=True)
 
-    def join(self, events: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """Add both columns; events without a root are dropped unless ``keep_unmatched``."""
-        filed = self._timeline.join(events, keep_unmatched).select(*events.columns, "filed.*")
-        return filed if keep_unmatched else filed.where(F.isnotnull("ancestorid"))
+def rooted_events(events: DataFrame, properties: DataFrame, tree: DataFrame) -> DataFrame:
+    """The events whose item had a category with a root at the time, with both ids."""
+    filed = root_timeline(properties, tree).join(events)
+    return filed.where(F.isnotnull("ancestorid")).drop("snapshot_ms")
 
 
 def with_stock(events: DataFrame, properties: DataFrame) -> DataFrame:
@@ -127,18 +123,19 @@ def event_features(
 ) -> DataFrame:
     """Every event with its weight, its root, and the count and total recency of its properties."""
     moment = ["itemid", "ts_ms"]
-    timeline = Timeline(descriptive_snapshots(properties), series="property")
-    recency = (
-        timeline.join(events.select(*moment).distinct())
-        .groupBy(*moment)
-        .agg(
-            F.count("*").alias("properties"),
-            F.sum(recency_weight("snapshot_ms", "ts_ms")).alias("weight_sum"),
-        )
-    )
+
+    def recency_per_moment() -> DataFrame:
+        timeline = Timeline(descriptive_snapshots(properties), series="property")
+        met = timeline.join(events.select(*moment).distinct()).groupBy(*moment)
+        total = F.sum(recency_weight("snapshot_ms", "ts_ms")).alias("weight_sum")
+        return materialize(met.agg(F.count("*").alias("properties"), total), "recency")
+
+    def roots_in_time() -> Timeline:
+        return category_timeline(properties).with_details(ancestors, "categoryid")
+
+    recency, roots = side_by_side(events.sparkSession, call, [recency_per_moment, roots_in_time])
     rated = with_event_rating(events, weights)
-    rooted = RootTimeline(properties, ancestors).join(rated, keep_unmatched=True)
-    return skew_join(rooted, materialize(recency, "recency"), moment, "left").select(
+    return skew_join(roots.join(rated, keep_unmatched=True), recency, moment, "left").select(
         *rated.columns,
         "ancestorid",
         F.zeroifnull("properties").alias("properties"),

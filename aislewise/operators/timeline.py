@@ -1,5 +1,9 @@
 """The as-of join: what was known about an item just before each event."""
 
+from __future__ import annotations
+
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +65,16 @@ class Timeline:
             "spans",
         )
 
+    def with_details(self, details: DataFrame, value: str) -> Timeline:
+        """A timeline that also finds the columns of ``details``, which has one row per ``value``.
+
+        They are attached to the spans, so the far more numerous events are still joined once.
+        """
+        detailed = copy(self)
+        detailed._spans = materialize(skew_join(self._spans, details, value, "left"), "spans")
+        detailed._found = [*self._found, *details.drop(value).columns]
+        return detailed
+
     def join(self, events: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Add the series, ``snapshot_ms`` and value of the latest strictly earlier snapshot.
 

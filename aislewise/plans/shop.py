@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise import schemas
 from aislewise.operators.categories import ancestor_map
-from aislewise.operators.enrichment import RootTimeline
+from aislewise.operators.enrichment import rooted_events
 from aislewise.operators.ratings import implicit_ratings
 from aislewise.recommender.model import FactorModel
 from aislewise.sources import storage
@@ -77,5 +77,4 @@ class Shop:
         return ancestor_map(self.tree())
 
     def rooted_events(self) -> DataFrame:
-        """The events whose item had a category with a root at the time, with both ids."""
-        return RootTimeline(self.properties(), self.ancestors()).join(self.events())
+        return rooted_events(self.events(), self.properties(), self.tree())

@@ -3,11 +3,11 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from aislewise.functions.csv_records import parse_records
+from aislewise.functions.csv_records import NULL_MARKERS, parse_records
 from aislewise.sources import storage
 
 Locations = str | Sequence[str]
@@ -35,13 +35,28 @@ def read_untyped_csv(spark: SparkSession, locations: Locations) -> DataFrame:
 def read_csv(
     spark: SparkSession, locations: Locations, schema: StructType | str | None = None
 ) -> DataFrame:
-    """The well-formed records of ``schema``; without a schema, Spark infers the types."""
-    if isinstance(schema, str):
+    """The well-formed records of ``schema``, which is inferred if it is not given."""
+    if schema is None:
+        schema = infer_schema(spark, locations)
+    elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    if schema is not None:
-        return parse_csv(spark, locations, schema).where("accepted").select(*schema.names)
-    inferred = spark.read.csv(as_list(locations), inferSchema=True, nullValue="NA", **_RFC_4180)
-    return inferred.withColumnsRenamed(HEADER_ALIASES)
+    return parse_csv(spark, locations, schema).where("accepted").select(*schema.names)
+
+
+def infer_schema(spark: SparkSession, locations: Locations) -> StructType:
+    """Type a column as a number if most of its values are whole numbers, and else as text.
+
+    With Spark's own inference, one damaged line would turn a whole column of ids into text.
+    """
+
+    def vote(name: str) -> Column:
+        value = F.when(~untyped[name].isin(*NULL_MARKERS), untyped[name])
+        return F.count(value.try_cast("long")) * 2 >= F.count(value)
+
+    untyped = read_untyped_csv(spark, locations).withColumnsRenamed(HEADER_ALIASES)
+    numeric = untyped.agg(*map(vote, untyped.columns)).first()
+    kinds = (LongType() if is_numeric else StringType() for is_numeric in numeric)
+    return StructType(list(map(StructField, untyped.columns, kinds)))
 
 
 def parse_csv(spark: SparkSession, locations: Locations, schema: StructType) -> DataFrame:

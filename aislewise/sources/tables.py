@@ -61,12 +61,11 @@ class StoredTable:
         version = self._commit(_FULL, rows, None)
         return self.spark.read.schema(rows.schema).parquet(f"{version.location}/rows")
 
-    def publish_as(self, name: str, temporary: bool = False) -> None:
-        """Point the SQL view ``name`` at the rows that the table has just been replaced with."""
+    def publish_as(self, name: str) -> None:
+        """Point the catalog view ``name`` at the rows that the table was just replaced with."""
         (version,) = _live(self._folder.versions())
         files = storage.qualified(self.spark, f"{version.location}/rows").replace("`", "``")
-        kind = "TEMPORARY VIEW" if temporary else "VIEW"
-        self.spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT * FROM parquet.`{files}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
 
     def append(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         """Add ``rows``. ``ledger`` is a small note of their origin, committed along with them."""

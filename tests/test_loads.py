@@ -86,14 +86,12 @@ def test_the_property_report_appends_its_files(spark, tmp_path):
     assert rows_of(spark.table("report_distinct_values")) == [(1, "size", "9", 2)]
 
 
-@pytest.mark.parametrize(
-    ("schema", "id_type"), [(None, "int"), ("categoryid long, parentid long", "bigint")]
-)
-def test_the_tree_report_infers_types_unless_it_is_given_them(spark, tmp_path, schema, id_type):
-    source = write_lines(tmp_path / "a.csv", CATEGORY_HEADER, "1,", "2,1", "02,1", "3,NA")
+@pytest.mark.parametrize("schema", [None, "categoryid long, parentid long"])
+def test_the_tree_report_gets_numeric_ids_despite_damaged_lines(spark, tmp_path, schema):
+    source = write_lines(tmp_path / "a.csv", CATEGORY_HEADER, "1,", "2,1", "02,1", "3,NA", "4;1")
     profile = reports.report_category_statistics(spark, source, f"{tmp_path}/out", schema=schema)
     assert rows_of(profile) == [(4, 3, 2, 3)]
-    assert dict(spark.table("report_tree").dtypes)["parentid"] == id_type
+    assert spark.table("report_tree").dtypes == [("categoryid", "bigint"), ("parentid", "bigint")]
 
 
 def test_the_funnel_report_is_written_most_purchases_first(spark, awkward_shop, tmp_path, caplog):
