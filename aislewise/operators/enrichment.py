@@ -102,15 +102,17 @@ def visitor_property_profile(
 ) -> DataFrame:
     """Each visitor's interest in the property values that items had when they acted on them."""
     timeline = Timeline(descriptive_snapshots(properties), "value", series="property")
-    met = timeline.join(rated_events(events).withColumn("weight", weights.column()))
-    recent = F.col("weight").cast("double") * recency_weight("snapshot_ms", "ts_ms")
+    # Copies of an event are added up before each is multiplied by its item's properties.
+    moments = rated_events(events).groupBy("visitorid", "itemid", "ts_ms")
+    moments = moments.agg(F.count("*").alias("events"), weights.total().alias("weight"))
     return (
-        met.where(F.isnotnull("value"))
+        timeline.join(moments)
+        .where(F.isnotnull("value"))
         .groupBy("visitorid", "property", "value")
         .agg(
-            F.count("*").alias("events"),
-            F.sum("weight").cast("double").alias("rating"),
-            F.sum(recent).alias("recency_rating"),
+            F.sum("events").alias("events"),
+            F.sum("weight").alias("rating"),
+            F.sum(F.col("weight") * recency_weight("snapshot_ms", "ts_ms")).alias("recency_rating"),
         )
     )
 
