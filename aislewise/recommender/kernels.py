@@ -51,8 +51,7 @@ def best_matches(
     Items that score under a query's floor may be left out. ``barred`` lists forbidden matches
     as ascending query rows and their item ids, which must be among ``ids``.
     """
-    longest_first = np.argsort(-np.linalg.norm(items, axis=1))
-    ids, items = ids[longest_first], items[longest_first]
+    ids, items, _ = _longest_first(ids, items)
     tiles = list(_tiles(items, max(FIRST_TILE, count)))
     by_id = np.argsort(ids)
     barred_rows, barred_columns = barred[0], by_id[np.searchsorted(ids[by_id], barred[1])]
@@ -72,6 +71,12 @@ def best_matches(
         yield rows, _places(rows), ids[columns], np.zeros(len(columns))
 
 
+def _longest_first(ids: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lengths = np.linalg.norm(items, axis=1)
+    order = np.argsort(-lengths)
+    return ids[order], items[order], lengths[order]
+
+
 def _tiles(items: np.ndarray, width: int) -> Iterator[tuple[int, float, np.ndarray]]:
     """Runs of items as (first row, longest length, single-precision copy scaled by it)."""
     start = 0
@@ -155,25 +160,32 @@ def count_ahead(
 ) -> np.ndarray:
     """For each target, how many items score higher, or the same with a smaller id.
 
-    ``targets`` holds ascending query rows, and an item id and its exact score for each.
+    ``targets`` holds ascending query rows, and an item id and its exact score for each. Items
+    too short to match a score in size are not scored: its sign puts them all on one side.
     """
     target_rows, target_ids, target_scores = targets
-    slacks = SLACK * np.linalg.norm(queries, axis=1) * np.linalg.norm(items, axis=1).max()
-    ties_with_itself = np.isin(target_ids, ids)
-    ahead = np.zeros(len(target_rows), np.int64)
-    step = max(SCORES_AT_ONCE // len(ids), 1)
+    ids, items, lengths = _longest_first(ids, items)
+    reach = np.linalg.norm(queries, axis=1)[target_rows]
+    least_length = np.abs(target_scores) * (1 - SLACK) / np.where(reach > 0, reach, 1)
+    rivals = np.searchsorted(-lengths, -least_length, side="right")
+    ahead = np.where(target_scores < 0, len(ids) - rivals, 0)
+
+    slacks, ties_with_itself = SLACK * reach * lengths.max(initial=0), np.isin(target_ids, ids)
+    step = max(SCORES_AT_ONCE // (len(ids) + 1), 1)
     for first in range(0, len(queries), step):
-        rough = queries[first : first + step] @ items.T
-        for target in range(*np.searchsorted(target_rows, [first, first + step])):
-            row, score = target_rows[target], target_scores[target]
-            surely = rough[row - first] > score + slacks[row]
-            maybe = rough[row - first] >= score - slacks[row]
-            ahead[target] = np.count_nonzero(surely)
-            if np.count_nonzero(maybe) > ahead[target] + ties_with_itself[target]:
-                close = maybe & ~surely
-                exact = exact_dots(queries[[row]], items[close]) if slacks[row] else 0.0
+        chunk = range(*np.searchsorted(target_rows, [first, first + step]))
+        rough = queries[first : first + step] @ items[: rivals[chunk].max(initial=0)].T
+        for target in chunk:
+            row, score, slack = target_rows[target], target_scores[target], slacks[target]
+            scores = rough[row - first, : rivals[target]]
+            surely, maybe = scores > score + slack, scores >= score - slack
+            count = np.count_nonzero(surely)
+            if np.count_nonzero(maybe) > count + ties_with_itself[target]:
+                close = np.flatnonzero(maybe & ~surely)
+                exact = exact_dots(queries[[row]], items[close]) if slack else 0.0
                 wins_tie = (exact == score) & (ids[close] < target_ids[target])
-                ahead[target] += np.count_nonzero((exact > score) | wins_tie)
+                count += np.count_nonzero((exact > score) | wins_tie)
+            ahead[target] += count
     return ahead
 
 

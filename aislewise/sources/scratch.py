@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aislewise.session import changed_setting
 from aislewise.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -68,7 +70,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from the source."""
-    rows.persist()
+    with changed_setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
