@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.vectors import dot, is_usable
 from aislewise.operators.skew import skew_join
+from aislewise.session import side_by_side
 from aislewise.sources import storage
 from aislewise.sources.scratch import materialize
 from aislewise.sources.versions import VersionedFolder
@@ -73,9 +75,9 @@ class FactorModel:
 
     def write_folder(self, folder: str) -> None:
         """Write the vectors and parameters into a new folder."""
-        self.visitors.write.parquet(f"{folder}/visitors")
-        self.items.write.parquet(f"{folder}/items")
-        storage.write_json(self.items.sparkSession, f"{folder}/params.json", asdict(self.params))
+        spark, tables = self.items.sparkSession, {"visitors": self.visitors, "items": self.items}
+        side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+        storage.write_json(spark, f"{folder}/params.json", asdict(self.params))
 
     def save(self, location: str) -> FactorModel:
         """Add this model as the newest version at ``location``, and return it as loaded back."""
@@ -85,11 +87,8 @@ class FactorModel:
 
     def materialized(self) -> FactorModel:
         """The same model on scratch tables, for using it many times without saving it."""
-        return replace(
-            self,
-            visitors=materialize(self.visitors, "visitor-vectors"),
-            items=materialize(self.items, "item-vectors"),
-        )
+        store, tables = partial(materialize, label="vectors"), (self.visitors, self.items)
+        return FactorModel(*side_by_side(self.items.sparkSession, store, tables), self.params)
 
     def vectors(self) -> DataFrame:
         """Both tables as one: ``kind`` (``visitor`` or ``item``), ``id`` and ``features``."""

@@ -7,10 +7,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators.enrichment import all_root_categories
-from aislewise.operators.properties import value_periods
+from aislewise.operators.enrichment import all_root_categories, with_stock
+from aislewise.operators.funnel import purchases_without_cart
+from aislewise.operators.properties import items_in_stock, value_periods
 from aislewise.operators.skew import paginate, with_parts, with_places
 from aislewise.operators.timeline import Timeline
+from aislewise.recommender.model import AlsParams, FactorModel
+from aislewise.recommender.search import top_items
 from aislewise.sources.scratch import small_frame
 from tests.samples import frame, in_order, rows_of
 
@@ -135,14 +138,34 @@ def test_periods_are_stitched_across_pages(spark, snapshots, limit):
     assert rows_of(periods) == in_order(expected)
 
 
-def test_a_promoted_item_is_shared_between_tasks(configured, capsys):
+def lookups_by_hot_key(spark):
+    """Operators that join events to something by visitor or item, each a function of the events."""
+    ids = spark.range(1000)
+    stock = ids.selectExpr("0L AS ts_ms", "id AS itemid", "'available' AS property", "'1' AS value")
+    vectors = ids.selectExpr("id", "array(float(id)) AS features")
+    visitors, items = vectors.toDF("visitorid", "features"), vectors.toDF("itemid", "features")
+    model = FactorModel(visitors, items, AlsParams(rank=1))
+    return {
+        "stock": lambda events: with_stock(events, stock).groupBy("itemid", "stock").count(),
+        "purchases": purchases_without_cart,
+        "predictions": model.predict,
+        "unseen": lambda events: top_items(model, 1, items_in_stock(stock), events),
+    }
+
+
+@pytest.mark.parametrize("operator", ["stock", "purchases", "predictions", "unseen"])
+def test_a_key_with_a_third_of_the_events_is_shared_between_tasks(configured, operator, capsys):
     spark = configured(SKEW_SETTINGS)
-    item = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1000).alias("itemid")
-    events = spark.range(1, 90_001, numPartitions=8).select(F.col("id").alias("ts_ms"), item)
-    snapshots = spark.range(1000).selectExpr("0L AS ts_ms", "id AS itemid")
-    per_item = Timeline(snapshots).join(events).groupBy("itemid").count()
-    assert sum(row["count"] for row in per_item.collect()) == 90_000
-    per_item.explain()
+    events = spark.range(1, 90_001, numPartitions=8).selectExpr(
+        "id AS ts_ms",
+        "if(id % 3 = 0, 7, pmod(xxhash64(id), 1000)) AS visitorid",
+        "'transaction' AS event",
+        "if(id % 3 = 0 OR id % 2 = 0, 7, id % 1000) AS itemid",
+        "id AS transactionid",
+    )
+    result = lookups_by_hot_key(spark)[operator](events)
+    assert result.toArrow().num_rows
+    result.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
