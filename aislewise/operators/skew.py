@@ -92,9 +92,11 @@ def paginate(rows: DataFrame, keys: Sequence[str], position: str, limit: int) ->
         strides.insert(0, strides[0] * PAGE_FAN_OUT)
 
     members = skew_join(rows, _with_cut_keys(long_groups, keys), _same_group(keys), "left_semi")
-    drawn = members.select(*keys, position, F.xxhash64(*keys, position).alias("draw"))
-    firsts = drawn.groupBy(*keys).agg(F.min(position).alias(position), F.lit(0).alias("draw"))
-    cuts = firsts.unionByName(drawn.where(F.col("draw") % strides[-1] == 0).distinct())
+    # Every row also competes under the draw 0, which makes a group's first row a cut at all levels.
+    draw = F.xxhash64(*keys, position)
+    draws = F.when(draw % strides[-1] == 0, F.array(F.lit(0), draw)).otherwise(F.array(F.lit(0)))
+    drawn = members.select(*keys, position, F.explode(draws).alias("draw"))
+    cuts = drawn.groupBy(*keys, "draw").agg(F.min(position).alias(position))
     cuts = Pages(keys).assign(materialize(cuts, "cuts"), position)
 
     levels = []
