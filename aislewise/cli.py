@@ -18,6 +18,7 @@ from aislewise.recommender.model import AlsParams
 from aislewise.recommender.selection import parameter_grid
 from aislewise.session import build_session
 from aislewise.sources.csv_files import Locations
+from aislewise.sources.feeds import FORMATS
 from aislewise.sources.tables import StoredTable
 
 
@@ -69,6 +70,18 @@ COMMANDS = (
     sql,
 )
 
+OPTION_HELP = {
+    "source": "where the input is",
+    "format": f"how the input is kept: {', '.join(FORMATS)}; not every job takes all",
+    "model": "the folder of the model's saved versions",
+    "progress": "the folder in which the stream notes how far it has got",
+    "every": "keep running, and look for new input this often, such as '1 minute'",
+    "count": "the length of each visitor's list",
+    "rank": "the length of the vectors",
+    "reg_lambda": "the strength of regularisation",
+    "alpha": "how fast confidence grows with the rating",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command and print the first rows of its result."""
@@ -108,21 +121,24 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, flag = parameter.annotation, f"--{_dashed(parameter.name)}"
+    def add(name: str, **details) -> None:
+        notes = [OPTION_HELP[name]] if name in OPTION_HELP else []
+        if details.get("default") is not None:
+            notes.append("(default: %(default)s)")
+        command.add_argument(f"--{_dashed(name)}", help=" ".join(notes), **details)
+
+    kind = parameter.annotation
     several = "+" if kind in (Locations, Sequence[AlsParams]) else None
-    with_default = {"nargs": several, "help": "default: %(default)s"}
     if kind in (AlsParams, Sequence[AlsParams]):
         for setting in fields(AlsParams):
             default = [setting.default] if several else setting.default
-            flag = f"--{_dashed(setting.name)}"
-            command.add_argument(flag, type=type(setting.default), default=default, **with_default)
+            add(setting.name, type=type(setting.default), nargs=several, default=default)
     elif kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        add(parameter.name, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True, nargs=several)
+        add(parameter.name, required=True, nargs=several)
     else:
-        convert = kind if kind in (int, float) else str
-        command.add_argument(flag, type=convert, default=parameter.default, **with_default)
+        add(parameter.name, type=kind if kind in (int, float) else str, default=parameter.default)
 
 
 def _value(parameter: inspect.Parameter, options: argparse.Namespace):

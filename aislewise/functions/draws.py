@@ -6,6 +6,8 @@ Unlike ``rand`` and ``randomSplit``, they survive repartitioning, task retries a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SEED = 42
+
 
 def uniform(seed: int, *keys: str) -> Column:
     """A number in [0, 1), from the top 53 bits of the hash of the seed and ``keys``."""

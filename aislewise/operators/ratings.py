@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.actions import DEFAULT_WEIGHTS, EventWeights
-from aislewise.functions.draws import uniform
+from aislewise.functions.draws import SEED, uniform
 
 PAIR = ("visitorid", "itemid")
 TEST_SHARE = 0.2
 FOLDS = 5
-SEED = 42
 TEST_FOLD = -1
 
 

@@ -74,7 +74,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, ledger: DataFrame | None = None, name: str = "") -> None:
         """Like ``append``, for ``rows`` that have distinct keys and are to be combined in.
 
-        An upsert is skipped if a recent one had the same ``name``, so that it can be retried.
+        Repeating the latest upsert under the same ``name`` does nothing, so it can be retried.
         """
         if name in self.upsert_names():
             return
@@ -86,8 +86,9 @@ class StoredTable:
         self._commit(f"{_UPSERT}-{name}" if name else _UPSERT, rows, ledger)
 
     def upsert_names(self) -> list[str]:
-        """The names of the upserts that are still on disk, which include the latest."""
-        return [v.detail for v in self._folder.versions() if v.kind == _UPSERT and v.detail]
+        """The names of the upserts since the last replacement or fold."""
+        live = _live(self._folder.versions())
+        return [version.detail for version in live if version.kind == _UPSERT and version.detail]
 
     def ledger(self) -> DataFrame | None:
         """The ledger rows of every change since the table was last replaced, if any."""
