@@ -70,7 +70,9 @@ def heavy_hitters(events: DataFrame, share: float = 0.001) -> DataFrame:
     qualify. A second pass counts only those, so the other ids are never shuffled.
     """
     kinds = {"visitor": "visitorid", "item": "itemid"}
-    proposals = events.freqItems(list(kinds.values()), share / 2).toDF(*kinds)
+    # One task merges the sketches, so there is one per core rather than one per input block.
+    per_core = events.coalesce(events.sparkSession.sparkContext.defaultParallelism)
+    proposals = per_core.freqItems(list(kinds.values()), share / 2).toDF(*kinds)
     candidates = proposals.unpivot([], list(kinds), "kind", "ids")
     candidates = candidates.select("kind", F.explode("ids").alias("id"))
     ids = events.select(*kinds.values()).toDF(*kinds).unpivot([], list(kinds), "kind", "id")
