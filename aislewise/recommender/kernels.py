@@ -49,12 +49,17 @@ def best_matches(
     """Yield (query row, place, item id, score) arrays with each query's ``count`` best items.
 
     Items that score under a query's floor may be left out. ``barred`` lists forbidden matches
-    as ascending query rows and their item ids, which must be among ``ids``.
+    as ascending query rows and their item ids.
     """
-    ids, items, _ = _longest_first(ids, items)
+    # Of a crowd of equal vectors, only those with the smallest ids can make any list.
+    ids, items, runs = _longest_first(ids, items)
+    eligible = _places(runs) <= count + np.bincount(barred[0]).max(initial=0)
+    ids, items = ids[eligible], items[eligible]
     tiles = list(_tiles(items, max(FIRST_TILE, count)))
-    by_id = np.argsort(ids)
-    barred_rows, barred_columns = barred[0], by_id[np.searchsorted(ids[by_id], barred[1])]
+
+    by_id, applies = np.argsort(ids), np.isin(barred[1], ids)
+    barred_rows = barred[0][applies]
+    barred_columns = by_id[np.searchsorted(ids[by_id], barred[1][applies])]
 
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         chunk = slice(first, first + QUERIES_AT_ONCE)
@@ -72,9 +77,10 @@ def best_matches(
 
 
 def _longest_first(ids: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(items, axis=1)
-    order = np.argsort(-lengths)
-    return ids[order], items[order], lengths[order]
+    """The ids and items by falling length, and a number that runs of equal vectors share."""
+    order = np.lexsort((ids, items.sum(axis=1), -np.linalg.norm(items, axis=1)))
+    items = items[order]
+    return ids[order], items, np.cumsum(np.diff(items, axis=0, prepend=np.inf).any(axis=1))
 
 
 def _tiles(items: np.ndarray, width: int) -> Iterator[tuple[int, float, np.ndarray]]:
@@ -164,8 +170,8 @@ def count_ahead(
     too short to match a score in size are not scored: its sign puts them all on one side.
     """
     target_rows, target_ids, target_scores = targets
-    ids, items, lengths = _longest_first(ids, items)
-    reach = np.linalg.norm(queries, axis=1)[target_rows]
+    ids, items, runs = _longest_first(ids, items)
+    lengths, reach = np.linalg.norm(items, axis=1), np.linalg.norm(queries, axis=1)[target_rows]
     least_length = np.abs(target_scores) * (1 - SLACK) / np.where(reach > 0, reach, 1)
     rivals = np.searchsorted(-lengths, -least_length, side="right")
     ahead = np.where(target_scores < 0, len(ids) - rivals, 0)
@@ -182,13 +188,21 @@ def count_ahead(
             count = np.count_nonzero(surely)
             if np.count_nonzero(maybe) > count + ties_with_itself[target]:
                 close = np.flatnonzero(maybe & ~surely)
-                exact = exact_dots(queries[[row]], items[close]) if slack else 0.0
+                exact = _exact_scores(queries[row], items, close, runs) if slack else 0.0
                 wins_tie = (exact == score) & (ids[close] < target_ids[target])
                 count += np.count_nonzero((exact > score) | wins_tie)
             ahead[target] += count
     return ahead
 
 
+def _exact_scores(
+    query: np.ndarray, items: np.ndarray, columns: np.ndarray, runs: np.ndarray
+) -> np.ndarray:
+    """The scores of the items at ascending ``columns``, computed once per run of equal vectors."""
+    opens_run = np.diff(runs[columns], prepend=-1) != 0
+    return exact_dots(query[None], items[columns[opens_run]])[np.cumsum(opens_run) - 1]
+
+
 def cone_ceilings(
     queries: np.ndarray, axes: np.ndarray, spreads: np.ndarray, longest: np.ndarray
 ) -> np.ndarray:
