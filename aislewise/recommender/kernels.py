@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 SLACK = 1e-12
 QUERIES_AT_ONCE = 512
 FIRST_TILE, LARGEST_TILE = 256, 1024
-SCORES_AT_ONCE = 2**21
+NUMBERS_AT_ONCE = 2**21
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -177,7 +177,7 @@ def count_ahead(
     ahead = np.where(target_scores < 0, len(ids) - rivals, 0)
 
     slacks, ties_with_itself = SLACK * reach * lengths.max(initial=0), np.isin(target_ids, ids)
-    step = max(SCORES_AT_ONCE // (len(ids) + 1), 1)
+    step = max(NUMBERS_AT_ONCE // (len(ids) + 1), 1)
     for first in range(0, len(queries), step):
         chunk = range(*np.searchsorted(target_rows, [first, first + step]))
         rough = queries[first : first + step] @ items[: rivals[chunk].max(initial=0)].T
@@ -222,21 +222,29 @@ def preferences(queries: np.ndarray, choices: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(-(queries @ choices.T), kind="stable"))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a matrix with that many numbers for each of their rows stays small."""
+    rows = max(NUMBERS_AT_ONCE // numbers_per_row, 1)
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut sorted batches so that no group is torn, and give each with its groups' first rows."""
-    held = []
+    held, held_key = [], None
     for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        columns = (rows[key].to_numpy() for key in keys)
-        changes = np.any([values[1:] != values[:-1] for values in columns], axis=0)
-        starts = np.append(0, np.flatnonzero(changes) + 1)
-        if len(starts) > 1:
-            yield rows.slice(0, starts[-1]), starts[:-1]
-        held = [rows.slice(starts[-1])] if len(rows) else []
+        ids = np.column_stack([batch[key].to_numpy() for key in keys])
+        held.append(batch)
+        opens_group = np.diff(ids, axis=0, prepend=ids[:1] if held_key is None else held_key)
+        starts = np.flatnonzero(opens_group.any(axis=1)) + sum(map(len, held[:-1]))
+        if len(starts):
+            rows = pa.concat_batches(held)
+            yield rows.slice(0, starts[-1]), np.append(0, starts[:-1])
+            held = [rows.slice(starts[-1])]
+        held_key = ids[-1:]
     if held:
-        yield held[0], np.zeros(1, np.int64)
+        yield pa.concat_batches(held), np.zeros(1, np.int64)
 
 
 def normal_equations(
