@@ -6,9 +6,10 @@ true size of a result, from which it decides whether that result may be broadcas
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 import pyarrow as pa
@@ -85,6 +86,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def keeping_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result, and then remove the scratch tables that it made on the way.
+
+    The step's first argument must be a DataFrame.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        location = scratch_location(spark, step.__name__.strip("_"))
+        with short_lived_scratch(spark):
+            result = step(rows, *arguments, **options)
+            result.write.parquet(location)
+        return spark.read.schema(result.schema).parquet(location)
+
+    return run
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few Python rows as a local relation, which needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)
