@@ -82,7 +82,7 @@ class SecretScanner:
     def log_ratio(self, token: Column) -> Column:
         """By how many nats ``token`` is likelier as a random string than as an identifier."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        steps = F.transform(_pair_numbers(token), lambda pair: F.get(table, pair))
+        steps = let(table, lambda ratios: F.transform(_pair_numbers(token), lambda n: F.get(ratios, n)))
         return F.aggregate(steps, F.lit(0.0), lambda total, step: F.coalesce(total + step, total))
 
     def scan(self, documents: DataFrame) -> DataFrame:
@@ -126,8 +126,9 @@ class SecretScanner:
 def corpus_samples(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Labelled samples for a corpus that comes with none, from at most ``max_documents`` of it.
 
-    Ordinary samples are the corpus's own words, joined in the usual styles of identifiers, so
-    that the scanner suits its languages. Random ones are their digests in the usual encodings.
+    Ordinary samples are the corpus's own words, joined in the usual styles of identifiers so that
+    the scanner suits its languages, and runs of one character as in rulers and masked values.
+    Random ones are digests of the words in the usual encodings.
     """
     texts = bounded_sample(documents.select("doc_id", "text"), "doc_id", max_documents)
     words = F.regexp_replace(F.regexp_replace("text", _ANY_RULE, " "), r"[^\p{L}0-9]+", " ")
@@ -150,6 +151,7 @@ def corpus_samples(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS
         joined(F.initcap("phrase"), ""),
         F.concat(joined(F.initcap("phrase"), ""), F.right(number, F.lit(2))),
         F.concat(joined(lower, "_"), F.regexp_replace(number, r"(\d{1,4})", "-$1")),
+        F.repeat(F.substring(F.lit(ALPHABET), F.crc32("phrase") % len(ALPHABET) + 1, 1), 8),
     ]
     base64 = F.left(F.base64(F.unhex("digest")), F.lit(24))
     letters = F.translate(base64, "+/", "")
