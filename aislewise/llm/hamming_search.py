@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.common.blocks import Side, meet
 from aislewise.llm.common.frames import first_of_each, most_common, one_row_per_id, with_computed
 from aislewise.llm.common.ragged import Ragged, ranges
 from aislewise.llm.common.vectors import usable_vectors
+from aislewise.operators.blocks import Side, meet
 from aislewise.recommender.kernels import as_column
 from aislewise.sources.scratch import materialize, small_frame
 

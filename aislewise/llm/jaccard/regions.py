@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import bucket
-from aislewise.llm.common.blocks import Side, meet
 from aislewise.llm.common.frames import first_of_each
 from aislewise.llm.common.ragged import Ragged
 from aislewise.llm.jaccard import voronoi
 from aislewise.llm.jaccard.shingles import Similarity
+from aislewise.operators.blocks import Side, meet
 from aislewise.operators.skew import skew_join
 from aislewise.sources.scratch import materialize
 

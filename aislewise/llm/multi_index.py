@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import SEED
-from aislewise.llm.common.blocks import Side, meet
 from aislewise.llm.common.frames import (
     bounded_sample,
     first_of_each,
@@ -38,6 +37,7 @@ from aislewise.llm.common.vectors import (
     unit_length,
     usable_vectors,
 )
+from aislewise.operators.blocks import Side, meet
 from aislewise.recommender.kernels import as_matrix
 from aislewise.sources.scratch import materialize, small_frame
 
