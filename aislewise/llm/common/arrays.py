@@ -9,7 +9,7 @@ SCAN_BLOCK = 128
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where a lambda in ``body`` refers to it."""
+    """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -30,7 +30,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         blocks = F.transform(firsts, lambda first: F.slice(values, first, SCAN_BLOCK))
         folded = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
         starts = F.slice(scan(folded, F.lit(0)), 1, F.size(firsts))
-        return F.flatten(F.zip_with(blocks, starts, lambda b, s: F.slice(scan(b, s), 1, SCAN_BLOCK)))
+        scans = F.zip_with(blocks, starts, scan)
+        return F.flatten(F.transform(scans, lambda done: F.slice(done, 1, SCAN_BLOCK)))
 
     return let(numbers, in_blocks)
 

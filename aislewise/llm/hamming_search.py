@@ -90,7 +90,7 @@ def nearest_codes(
 class Segments:
     """The widths of a code's segments in bits. The last ``low_bits`` of a key name its bucket.
 
-    A shard is numbered by the high bits of its keys, times the number of segments, plus its segment.
+    A shard's number is the high bits of its keys, times the number of segments, plus its segment.
     """
 
     widths: tuple[int, ...]

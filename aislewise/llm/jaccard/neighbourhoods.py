@@ -72,13 +72,15 @@ def neighbourhoods(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     be told from one that meets first.
     """
     held = candidates.select("node", F.explode("shingles").alias("shingle"))
-    totals = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("anchor"))
+    holders, anchor = F.count("*").alias("holders"), F.min("node").alias("anchor")
+    totals = held.groupBy("shingle").agg(holders, anchor)
     shared = materialize(totals.where(F.col("holders") > 1), "shared-shingles")
     bands = skew_join(held, shared, "shingle").groupBy("node", "holders", "anchor").count()
 
     frequent_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("anchor"))
     bands = bands.withColumn("from_here", F.sum("count").over(frequent_first))
-    bands = bands.groupBy("node").agg(F.collect_list(F.struct("anchor", "from_here")).alias("bands"))
+    listed = F.collect_list(F.struct("anchor", "from_here")).alias("bands")
+    bands = bands.groupBy("node").agg(listed)
     size = F.size("shingles").cast("long")
     early = F.filter("bands", lambda band: similarity.is_enough(band["from_here"], size))
     regions = F.sort_array(F.array_distinct(early["anchor"])).cast("array<string>")

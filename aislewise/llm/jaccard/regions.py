@@ -43,7 +43,8 @@ def join_regions(
     ready, core_links = [], []
     while True:
         members = materialize(members.select(*_MEMBER, share.alias("share")), "members")
-        sizes = members.groupBy("region").agg(F.sum("share").alias("tasks"), F.count("*").alias("n"))
+        totals = F.sum("share").alias("tasks"), F.count("*").alias("n")
+        sizes = members.groupBy("region").agg(*totals)
         sizes = materialize(sizes.where(F.col("n") > 1), "region-sizes")
         small, large = sizes.where(F.col("tasks") <= 1), sizes.where(F.col("tasks") > 1)
         ready.append(skew_join(members, small, "region", "left_semi").select(*_MEMBER))
@@ -68,7 +69,8 @@ def join_regions(
 
 def _place(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring every block of a large region together with one sample of its members."""
-    sample = first_of_each(members, "region", [F.xxhash64("region", "node"), "node"], voronoi.PIVOTS)
+    shuffled = [F.xxhash64("region", "node"), "node"]
+    sample = first_of_each(members, "region", shuffled, voronoi.PIVOTS)
     return meet(
         Side(materialize(sample, "pivots"), "node", F.lit(0)),
         Side(members, "node", F.col("share")),
@@ -145,6 +147,7 @@ def _tiles(placed: DataFrame) -> DataFrame:
     block = F.when(is_settled, as_settled).otherwise(bucket(open_blocks, "node"))
     partners = open_blocks + F.when(is_settled, 0).otherwise(F.col("settled_blocks"))
     other = F.explode(F.sequence(F.lit(0), partners - 1))
-    paired = placed.where(open_blocks > 0).select(*_MEMBER, block.alias("own"), other.alias("other"))
+    unfinished = placed.where(open_blocks > 0)
+    paired = unfinished.select(*_MEMBER, block.alias("own"), other.alias("other"))
     tile = F.concat_ws("x", F.least("own", "other"), F.greatest("own", "other"))
     return _moved(paired, tile, F.col("own") != F.col("other"), F.concat(F.lit("block "), "own"))

@@ -68,13 +68,16 @@ def join_region(members: pa.Table, similarity: Similarity) -> pa.Table:
         is_link &= (guest_levels[:, None] & guest_levels) == 0
         is_link &= _overlaps(marks.take(rows)) == 0
         np.fill_diagonal(is_link, False)
-        result = np.stack([nodes[rows], _least_reached(is_link, nodes[rows]), is_link @ copies[rows]])
+        reached = _least_reached(is_link, nodes[rows])
+        result = np.stack([nodes[rows], reached, is_link @ copies[rows]])
         found.append(result[:, is_link.any(axis=1)])
     return pa.table(list(np.hstack(found)), ["node", "reached", "links"])
 
 
-def _leaves(sets: Ragged, rows: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Divide the shuffled ``rows`` recursively, giving each one bit per level where it is a guest."""
+def _leaves(
+    sets: Ragged, rows: np.ndarray, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Divide the shuffled ``rows`` recursively, giving each a bit per level where it is a guest."""
     regions = [(rows, np.zeros(len(rows), np.int64), 0)]
     while regions:
         rows, guest_levels, level = regions.pop()

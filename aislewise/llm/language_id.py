@@ -76,7 +76,7 @@ class LanguageModel:
         return cls(tuple(languages.to_pylist()), np.pad(logs, [(0, 1), (0, 0)]).astype(np.float32))
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Add the ``languages`` of each whole ``text``, the main one as ``lang_pred``, and ``score``.
+        """Add each whole ``text``'s ``languages``, the main one as ``lang_pred``, and ``score``.
 
         ``languages`` lists each selected language with its share of the letters, largest first and
         by name on ties. ``score`` is the first share times the probability that those passages are
@@ -86,7 +86,7 @@ class LanguageModel:
         return self._with_mixtures(documents, "lang_pred", "score", "languages")
 
     def keep_identified(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The documents that ``identify`` scores ``min_score`` or more, with that as their ``lang``.
+        """The documents with a ``score`` of ``min_score`` or more, their ``lang`` as predicted.
 
         Those that are ``und`` always go.
         """

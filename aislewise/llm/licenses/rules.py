@@ -194,7 +194,7 @@ WORDINGS = (
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright"),
     ("bsd-3-clause", "endorse", r"neither the name of (?:\S+ ){1,20}?may be used to endorse"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "fee", "this software for any purpose with or without fee is hereby granted"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("boost-1", "organization", "to any person or organization obtaining a copy of the software"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement"),
@@ -273,13 +273,14 @@ NAMES = (
     ("ogl", "government", f"open government {LICENSE}"),
     ("etalab", "ouverte", "licence ouverte"),
     ("dl-de", "datenlizenz", "datenlizenz deutschland"),
-    ("openrail", "openrail", f"(?:creativeml|bigscience|bigcode) openrail|openrail (?:m )?{LICENSE}"),
+    ("openrail", "openrail", "(?:creativeml|bigscience|bigcode) openrail"),
+    ("openrail", "openrail", f"openrail (?:m )?{LICENSE}"),
     ("sspl", "server", f"server side public {LICENSE}"),
     ("busl", "business", f"business source {LICENSE}"),
     ("elastic", "elastic", f"elastic {LICENSE}"),
     ("fsl", "functional", f"functional source {LICENSE}"),
     ("polyform", "polyform", "polyform (?:noncommercial|shield|strict|perimeter|small business)"),
-    ("commons-clause", "commons", f"commons clause {LICENSE} condition|with (?:the )?commons clause"),
+    ("commons-clause", "commons", f"commons clause {LICENSE}|with (?:the )?commons clause"),
     ("hippocratic", "hippocratic", f"hippocratic {LICENSE}"),
 )
 
@@ -294,16 +295,17 @@ STATEMENTS = (
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {LICENSE} agreement"),
     ("no-copying", "reproduced", r"no part of this (?:\S+ ){1,3}?may be reproduced"),
-    ("no-copying", "prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,9}?prohibited"),
+    ("no-copying", "prohibited", r"unauthori[sz]ed copying (?:\S+ ){0,9}?prohibited"),
     ("no-copying", "redistributed", r"may not be (?:\S+ ){0,5}?redistributed"),
-    ("non-commercial", "only", f"for (?:personal (?:and )?)?{NON_COMMERCIAL} (?:use|purposes) only"),
+    ("non-commercial", "only", f"{NON_COMMERCIAL} (?:use|purposes) only"),
     ("non-commercial", "commercial", "(?:not for|no) commercial use"),
     ("no-model-training", "used", "not be used (?:to|for) train(?:ing)? (?:ai|machine learning)"),
     ("no-model-training", "mining", "including (?:those |rights )?for text and data mining"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "domain", r"this \S+ is in the public domain"),
     ("public-domain", "gemeinfrei", "ist gemeinfrei"),
-    ("creative-commons", "commons", f"creative commons {LICENSE}|under (?:a |the )?creative commons"),
+    ("creative-commons", "commons", f"creative commons {LICENSE}"),
+    ("creative-commons", "commons", "under (?:a |the )?creative commons"),
     ("creative-commons", "reserved", "some rights reserved"),
 )
 

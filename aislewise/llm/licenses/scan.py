@@ -35,7 +35,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     """Add ``n_words`` and the ``licenses`` found in each whole ``text``, in order of place.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, counted from 0. Each entry has
-    a ``label``, ``first_word``, the exclusive ``end_word``, a ``confidence`` and ``is_base``. Of two
+    a ``label``, ``first_word``, the exclusive ``end_word``, ``confidence`` and ``is_base``. Of two
     equal matches, that of the earlier rule stays. A null or empty text has no words and no entries,
     and repeated rows get equal results.
     """
@@ -47,7 +47,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
             words = text.translate(_TO_WORDS).split()
             counts.append(len(words))
             kept = resolve(list(matcher.matches(words)))
-            found.append([(r.label, first, end, r.priority / 100, r.base) for first, end, r in kept])
+            found.append([(r.label, *span, r.priority / 100, r.base) for *span, r in kept])
         return counts, found
 
     return with_computed(documents, whole_text(), scan_block, _SCAN_DDL)
@@ -65,7 +65,7 @@ class Matcher:
         self._keywords = frozenset(self._gated)
 
     def matches(self, words: list[bytes]) -> Iterator[Match]:
-        """Every match of the rules whose keyword is among ``words``, rule by rule in their order."""
+        """Every match of the rules whose keyword is among ``words``, in the order of the rules."""
         present = self._keywords.intersection(words)
         line = b" %b " % b" ".join(words) if present else b""
         for number in sorted(number for keyword in present for number in self._gated[keyword]):

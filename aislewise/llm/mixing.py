@@ -86,8 +86,7 @@ class Mixture:
 
         resolved = [_resolve(sums, *pair) for pair in zip(names, targets.values(), strict=True)]
         values, weights = zip(*resolved, strict=True)
-        levels = [_level(name, named).alias(name) for name, named in zip(names, values, strict=True)]
-        cells = sums.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
+        cells = sums.groupBy(*map(_level, names, values)).sum("tokens").toDF(*names, "tokens")
         if math.prod(map(len, weights)) > MAX_CELLS and cells.count() > MAX_CELLS:
             raise ValueError(f"the targets name over {MAX_CELLS} combinations; name fewer values")
         table = cells.toArrow().sort_by([(name, "ascending") for name in names])
@@ -112,7 +111,7 @@ class Mixture:
         return F.least(math.prod(factors), F.lit(1.0))
 
     def is_selected(self, seed: int = SEED) -> Column:
-        """Whether a document is drawn, by its ``doc_id`` and ``text``; repeated rows go together."""
+        """Whether a document is drawn, by ``doc_id`` and ``text``; repeated rows go together."""
         return uniform(seed, "doc_id", "text") < self.probability()
 
     def draw(self, documents: DataFrame, seed: int = SEED) -> DataFrame:

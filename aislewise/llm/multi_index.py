@@ -278,7 +278,8 @@ def _matches(
     """
     ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"])
     lengths = np.sqrt(np.square(vectors).sum(axis=1))
-    asked = zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), candidates, strict=True)
+    query_vectors = _matrix(queries["embedding"])
+    asked = zip(queries["vec_id"].to_numpy(), query_vectors, candidates, strict=True)
     positions, found = np.arange(len(ids)), []
     for query_id, query, chosen in asked:
         is_other = ids[chosen] != query_id

@@ -59,7 +59,7 @@ class ChainField:
 def negative_log_likelihood(
     parameters: np.ndarray, chains: Ragged, is_good: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The value and gradient for ``parameters``: the flattened weights, the bias and the coupling."""
+    """The value and gradient at ``parameters``: the flattened weights, bias and coupling."""
     weights, (bias, coupling) = parameters[:-2].reshape(-1, 3), parameters[-2:]
     neighbours = _neighbours(chains)
     fields = np.take_along_axis(chains.values @ weights, neighbours, axis=0).sum(axis=1) + bias
@@ -102,8 +102,9 @@ def _forward_backward(fields: Ragged, coupling: float) -> tuple[np.ndarray, np.n
 
 
 def _forward(fields: Ragged, coupling: float) -> np.ndarray:
-    """Multiply the links' 2-by-2 transfer matrices by doubling, in log(longest chain) array steps."""
-    good, stay, places = _sigmoid(fields.values), _sigmoid(np.clip(coupling, -30, 30)), fields.places()
+    """Multiply the links' 2-by-2 transfer matrices by doubling, in log(longest chain) steps."""
+    good, places = _sigmoid(fields.values), fields.places()
+    stay = _sigmoid(np.clip(coupling, -30, 30))
     # products[i, j] is the weight of label i at the first link covered and j after the last.
     products = np.array([[stay, 1 - stay], [1 - stay, stay]])[:, :, None] * [[1 - good], [good]]
     rows, span = np.flatnonzero(places), 1

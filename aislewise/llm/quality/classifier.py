@@ -62,7 +62,8 @@ class QualityClassifier:
 
         sizes = table["n_lines"].to_numpy()
         rows = Ragged.from_lists(table["features"]).values.astype(float).reshape(-1, len(FEATURES))
-        pairs = Ragged.from_sizes(rows, np.pad(sizes, (0, len(sizes) % 2)).reshape(-1, 2).sum(axis=1))
+        pair_sizes = np.pad(sizes, (0, len(sizes) % 2)).reshape(-1, 2).sum(axis=1)
+        pairs = Ragged.from_sizes(rows, pair_sizes)
         return cls(ChainField.fit(pairs, np.repeat(table["quality"].to_numpy() == 1, sizes)))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _flat_features(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _within_lines(sample: DataFrame, max_lines: int) -> pa.Table:
-    """Collect the first whole documents of the sample that have ``max_lines`` lines between them."""
+    """Collect the first whole documents of the sample, as many as ``max_lines`` allows."""
     usable = sample.where(F.col("n_lines").between(1, max_lines))
     sizes = usable.select("order", "n_lines").toArrow().sort_by("order")
     fits = np.cumsum(sizes["n_lines"].to_numpy()) <= max_lines

@@ -105,7 +105,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability and draw, for evener shares of words by source, language and topic."""
+    """Each document's probability and draw, for evener shares by source, language and topic."""
     documents = Corpus(spark, folder).documents()
     described = TopicModel.train(documents).assign(documents)
     targets = dict.fromkeys(["source", "lang", "topic"], Tempered())
@@ -151,7 +151,7 @@ def language_mixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main language, by a model that has not seen the held-out documents."""
     documents = Corpus(spark, folder).documents()
     identified = LanguageModel.train(documents.where(~is_held_out())).identify(documents)
-    shares = F.transform("languages", lambda l: F.format_string("%s:%.3f", l["lang"], l["share"]))
+    shares = F.transform("languages", lambda e: F.format_string("%s:%.3f", e["lang"], e["share"]))
     return identified.select(
         "doc_id",
         is_held_out().alias("held_out"),

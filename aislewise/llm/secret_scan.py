@@ -23,7 +23,7 @@ from aislewise.llm.common.frames import bounded_sample
 
 
 class Rule(NamedTuple):
-    """The secret is ``group``, which ends the match; shorter ones than ``min_chars`` are dropped."""
+    """The secret is ``group``, which ends the match; it must have ``min_chars`` characters."""
 
     kind: str
     pattern: str
@@ -34,7 +34,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=6,
     ),
@@ -82,11 +83,12 @@ class SecretScanner:
     def log_ratio(self, token: Column) -> Column:
         """By how many nats ``token`` is likelier as a random string than as an identifier."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        steps = let(table, lambda ratios: F.transform(_pair_numbers(token), lambda n: F.get(ratios, n)))
+        pairs = _pair_numbers(token)
+        steps = let(table, lambda ratios: F.transform(pairs, lambda pair: F.get(ratios, pair)))
         return F.aggregate(steps, F.lit(0.0), lambda total, step: F.coalesce(total + step, total))
 
     def scan(self, documents: DataFrame) -> DataFrame:
-        """Add ``secrets``, the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
+        """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one in the whole ``text``.
 
         Places are code points from 0, the end exclusive; of an assignment, only the value is the
         secret. Spans of different kinds may overlap, and are ordered by start and then as in
@@ -99,7 +101,8 @@ class SecretScanner:
         text = F.col("text")
 
         def redacted(secrets: Column) -> Column:
-            return F.when(F.size(secrets) > 0, _replaced(text, secrets, placeholder)).otherwise(text)
+            replaced = _replaced(text, secrets, placeholder)
+            return F.when(F.size(secrets) > 0, replaced).otherwise(text)
 
         return documents.withColumn("text", let(self._secrets(), redacted))
 

@@ -115,7 +115,8 @@ def _cut(batches: Iterator[pa.RecordBatch], stride: int, overlap: int) -> Iterat
             text = value.as_py()
             starts = range(0, max(len(text) - overlap, 1), stride)
             chunks = [text[start : start + stride + overlap] for start in starts]
-            yield pa.record_batch({"digest": [digest] * len(chunks), "start": starts, "text": chunks})
+            columns = {"digest": [digest] * len(chunks), "start": starts, "text": chunks}
+            yield pa.record_batch(columns)
 
 
 def _encode_chunks(

@@ -53,13 +53,16 @@ class TopicModel:
         languages = pc.unique(table["lang"]).drop_null()
         if not len(table):
             return cls(languages, np.zeros((1, WORD_BUCKETS)), np.zeros((1, WORD_BUCKETS)))
-        profiles, groups = as_matrix(table["profile"], WORD_BUCKETS), _rows(table["lang"], languages)
+        profiles = as_matrix(table["profile"], WORD_BUCKETS)
+        groups = _rows(table["lang"], languages)
         by_language = [profiles[groups == group] for group in range(len(languages))]
         averages = np.array([rows.mean(axis=0) for rows in (*by_language, profiles)])
         centroids = fit_centroids(unit_length(profiles - averages[groups]), topics, seed)
         return cls(languages, averages, centroids)
 
-    def assign(self, documents: DataFrame, topic: str = "topic", words: str = "n_words") -> DataFrame:
+    def assign(
+        self, documents: DataFrame, topic: str = "topic", words: str = "n_words"
+    ) -> DataFrame:
         """Add the number of each whole text's nearest topic, the first on ties, and of its words.
 
         A null text counts as empty, and a null or unknown ``lang`` as the average of all.

@@ -24,15 +24,16 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "12 345 + 6",
-    "\x00\x1c\x85\xa0 　 a",
-    "﻿É é e\N{COMBINING ACUTE ACCENT} İ ß \N{GRINNING FACE}\N{GRINNING FACE} 日本語",
+    "\x00\x1c\x85\xa0\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE} a",
+    "\N{BOM}É é e\N{COMBINING ACUTE ACCENT} İ ß \N{GRINNING FACE}\N{GRINNING FACE} 日本語",
     "it's  we'LL\n\n  they've   \r\n",
     "a <|endoftext|>b<|endoftext|>  <|endoftext",
 ]
 
 
 def prose(rng: random.Random, words: int, lang: str = "north") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    spellings = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

@@ -79,14 +79,16 @@ def assert_all_links_once(found: pa.Table, texts: list[str], similarity: Similar
 @given(st.integers(0, 10**6), st.integers(1, 6), st.integers(1, 5), st.integers(30, 100))
 def test_recursive_regions_find_each_link_once(seed, count, words, percent):
     texts, similarity = families(seed, count, 90 // count, words=25), Similarity(words, percent)
-    assert_all_links_once(voronoi.join_region(one_region(texts, similarity), similarity), texts, similarity)
+    found = voronoi.join_region(one_region(texts, similarity), similarity)
+    assert_all_links_once(found, texts, similarity)
 
 
 def test_pivots_part_unrelated_families():
     similarity = Similarity(4, 85)
     sets = similarity.sets(pa.array(families(1, count=6, size=20, words=200)))
     pivots = voronoi.spread_pivots(sets.take(np.arange(0, 120, 10)), similarity.radius)
-    assert voronoi.memberships(sets, pivots, similarity.radius).sum(axis=0).tolist() == [0] + [20] * 6
+    sizes = voronoi.memberships(sets, pivots, similarity.radius).sum(axis=0)
+    assert sizes.tolist() == [0] + [20] * 6
 
 
 def test_regions_too_large_for_a_task_are_divided_and_tiled(spark):
@@ -97,7 +99,9 @@ def test_regions_too_large_for_a_task_are_divided_and_tiled(spark):
     assert_all_links_once(join_regions(members, similarity, 30).toArrow(), texts, similarity)
 
 
-@pytest.mark.parametrize(("similarity", "task_members"), [(Similarity(4, 85), 25), (Similarity(1, 50), 999)])
+@pytest.mark.parametrize(
+    ("similarity", "task_members"), [(Similarity(4, 85), 25), (Similarity(1, 50), 999)]
+)
 def test_the_join_is_exact(spark, similarity, task_members):
     rng = random.Random(5)
     passage, long = prose(rng, 120), prose(rng, 60_000)
@@ -105,10 +109,12 @@ def test_the_join_is_exact(spark, similarity, task_members):
     texts = [*ODD_TEXTS * 2, *families(4, count=8, size=12), long, edited(rng, long, 300)]
     texts += [edited(rng, passage, n % 4) for n in range(120)]
     texts += [f"{passage} {prose(rng, n)}" for n in range(0, 120, 4)]
-    texts += [" ".join(counting[:size]) for size in (23, 20, 19)] + ["A b", "a\tB ", "b a", "É", "é"]
+    texts += [" ".join(counting[:size]) for size in (23, 20, 19)]
+    texts += ["A b", "a\tB ", "b a", "É", "é"]
     keyed = {(n - 50) * 2**33: text for n, text in enumerate(rng.sample(texts, len(texts)))}
     rows = with_clashes(documents(spark, keyed.items()), "node", "component_id", "shingles")
-    assert rows_of(similarity_join(rows, similarity, task_members)) == brute_force(keyed, similarity)
+    found = similarity_join(rows, similarity, task_members)
+    assert rows_of(found) == brute_force(keyed, similarity)
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -29,7 +29,11 @@ NOTICES = {
     "It is not released under the MIT License": ["mit"],
     "Submit licenses mit der Post to the Apache helicopter": [],
 }
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def plain_scan(text: str | None) -> tuple:
@@ -74,7 +78,8 @@ def test_overlaps_are_resolved_by_priority_then_containment_then_order():
 def test_base_places_equal_a_plain_scan(spark, corpus, tmp_path):
     rng = random.Random(1)
     pieces = [*PHRASES, "CC-BY-NC", "Under\nthe_MIT", "license", "cc", "by", "2", "é", "\xa0", "sa"]
-    texts = ["".join(p + rng.choice([" ", ", ", ""]) for p in rng.choices(pieces, k=30)) for _ in range(99)]
+    spaced = [piece + gap for piece in pieces for gap in (" ", ", ", "")]
+    texts = ["".join(rng.choices(spaced, k=30)) for _ in range(99)]
     texts += [*ODD_TEXTS, "cc by nc " * 50_000, *(row.text for row in corpus.documents().collect())]
     found = rows_of(queries.license_labels(spark, write_corpus(spark, tmp_path, texts)))
     assert [row[1:6] for row in found] == [plain_scan(text) for text in texts]

@@ -53,7 +53,8 @@ def test_all_margins_are_met(skewed):
 
 def test_the_draw_is_independent_of_partitioning_and_repeats(skewed):
     mixture = Mixture.calibrate(skewed, {"source": Tempered(0.5, named=2)}, keep_share=0.01)
-    kept = [rows.where(mixture.is_selected()) for rows in (skewed, skewed.union(skewed).repartition(3))]
+    doubled = skewed.union(skewed).repartition(3)
+    kept = [rows.where(mixture.is_selected()) for rows in (skewed, doubled)]
     once, twice = (rows_of(rows.select("doc_id")) for rows in kept)
     assert once and sorted(once * 2) == twice
     assert mixture.margins[0].expected_shares == approx(mixture.margins[0].target_shares)
@@ -61,7 +62,8 @@ def test_the_draw_is_independent_of_partitioning_and_repeats(skewed):
 
 def test_a_value_in_short_supply_is_kept_whole_and_reported(skewed, caplog):
     with caplog.at_level(logging.WARNING):
-        mixture = Mixture.calibrate(skewed, {"source": {"1": 9, "hot": 1, "absent": 1}}, keep_share=0.3)
+        targets = {"source": {"1": 9, "hot": 1, "absent": 1}}
+        mixture = Mixture.calibrate(skewed, targets, keep_share=0.3)
     probabilities = dict(skewed.select("source", mixture.probability()).distinct().collect())
     assert probabilities == approx({"1": 1, "hot": 0.4, "2": 0, "3": 0, "4": 0, None: 0}, abs=0.01)
     assert "source is missed" in caplog.text
@@ -75,15 +77,16 @@ def test_the_first_of_contradictory_targets_prevails():
     assert np.isfinite(factors).all()
 
 
-@pytest.mark.parametrize(("targets", "share"), [({}, 0.5), (TARGETS, 0), ({"lang": {"a": -1}}, 0.5)])
+@pytest.mark.parametrize(("targets", "share"), [({}, 1), (TARGETS, 0), ({"lang": {"a": -1}}, 1)])
 def test_senseless_targets_are_refused(skewed, targets, share):
     with pytest.raises(ValueError):
         Mixture.calibrate(skewed, targets, keep_share=share)
 
 
 def test_topics_cut_across_languages(spark):
-    subjects, grammar = ["goal match team", "oven flour salt"], {"a": "the of and to", "b": "le de et la"}
-    rows = [(n % 2, f"{grammar[lang]} " * 5 + subjects[n % 2], lang) for n in range(8) for lang in "ab"]
+    subjects = ["goal match team", "oven flour salt"]
+    grammar = {"a": "the of and to ", "b": "le de et la "}
+    rows = [(n % 2, grammar[lang] * 5 + subjects[n % 2], lang) for n in range(8) for lang in "ab"]
     model = TopicModel.train(documents(spark, rows), topics=2)
     given = with_clashes(documents(spark, rows + [(None, text) for text in ODD_TEXTS]), "topic")
     assigned = model.assign(given)

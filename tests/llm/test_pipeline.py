@@ -45,7 +45,8 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, tmp_path):
     assert sum(row.source == "hot" for row in mixed) < 0.43 * len(mixed)
 
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_path(queries.RANK_FILE))
-    decoded = byte_bpe.decode(kept[-1], vocabulary).select("doc_id", F.col("decoded").cast("string"))
+    decoded = byte_bpe.decode(kept[-1], vocabulary)
+    decoded = decoded.select("doc_id", F.col("decoded").cast("string"))
     assert rows_of(decoded) == sorted(row[:2] for row in mixed)
     folder = write_corpus(spark, tmp_path, EVERYTHING)
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(kept[-1])
