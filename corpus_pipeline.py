@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder; the result lasts as long as the session."""
+    """Apply the stages to a folder's ``documents``; the result lasts as long as the application."""
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
         location = scratch_location(spark, name)
