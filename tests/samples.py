@@ -1,5 +1,6 @@
 """Small tables for the tests. Every row here is made up, and the damage is deliberate."""
 
+import os
 import random
 import uuid
 from pathlib import Path
@@ -51,10 +52,18 @@ def write_shop(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def arrive(folder: Path, name: str, rows) -> str:
+def backdate(file: Path | str, days: int) -> None:
+    """Make a file look older, as a copy that keeps its times does."""
+    modified = os.stat(file).st_mtime - days * DAY_MS / 1000
+    os.utime(file, (modified, modified))
+
+
+def arrive(folder: Path, name: str, rows, days_old: int = 0) -> str:
     """Let one more Parquet file arrive in a stream's folder."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    backdate(file, days_old)
     return str(folder)
 
 
