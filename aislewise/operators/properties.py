@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.times import utc_text
 from aislewise.operators.skew import WINDOW_ROWS, paginate
 from aislewise.sources.scratch import materialize
+from aislewise.sources.tables import combine_rule
 
 # The two property names with a meaning of their own; all others describe the product.
 CATEGORY_PROPERTY = "categoryid"
@@ -69,6 +70,7 @@ def descriptive_snapshots(properties: DataFrame) -> DataFrame:
     return properties.where(~F.col("property").isin(CATEGORY_PROPERTY, STOCK_PROPERTY))
 
 
+@combine_rule
 def current_values(properties: DataFrame) -> DataFrame:
     """The latest snapshot of each property of each item."""
     return _latest(properties, _HISTORY, "value")

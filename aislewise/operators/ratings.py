@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.actions import DEFAULT_WEIGHTS, EventWeights
 from aislewise.functions.draws import SEED, uniform
+from aislewise.sources.tables import combine_rule
 
 PAIR = ("visitorid", "itemid")
 TEST_SHARE = 0.2
@@ -37,6 +38,7 @@ def rating_totals(events: DataFrame, weights: EventWeights = DEFAULT_WEIGHTS) ->
     )
 
 
+@combine_rule
 def add_rating_totals(totals: DataFrame) -> DataFrame:
     """Combine the ``rating_totals`` of several sets of events into those of all of them."""
     return totals.groupBy(*PAIR).agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aislewise.session import changed_setting
+from aislewise.session import Result, changed_setting
 from aislewise.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -86,6 +86,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def releasing_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a job remove its scratch tables when it ends; what it returns must not read them.
+
+    The job's first argument must be the session.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> Result:
+        with short_lived_scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def keeping_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step store its result, and then remove the scratch tables that it made on the way.
 

@@ -9,6 +9,7 @@ The table is its newest full version together with the changes after it. A chang
 its own size, not the table's, and is applied entirely or not at all.
 """
 
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,15 @@ from aislewise.sources.versions import Version, VersionedFolder
 MAX_VERSIONS = 32
 
 _FULL, _APPEND, _UPSERT, _FOLDED = "full", "append", "upsert", "folded"
+_RULE_FILE = "combine.json"
+
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def combine_rule(rule: Combine) -> Combine:
+    """Let tables note one of the library's functions as their rule, so readers need not know it."""
+    rule.stored_name = f"{rule.__module__.removeprefix('aislewise.')}:{rule.__name__}"
+    return rule
 
 
 class StoredTable:
@@ -26,6 +36,7 @@ class StoredTable:
 
     ``combine`` is needed for upserts only. It reduces stored and changed rows to one row per
     key, for example by summing counts, and must not depend on how rows are grouped or ordered.
+    Readers may leave it out if it is marked as a ``combine_rule``.
 
     Once upserts have spread the table over ``max_versions``, the newest are folded into one.
     Versions that this object wrote are removed one fold after the one that superseded them,
@@ -36,7 +47,7 @@ class StoredTable:
         self,
         spark: SparkSession,
         location: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Combine | None = None,
         max_versions: int = MAX_VERSIONS,
     ):
         self.spark = spark
@@ -103,9 +114,16 @@ class StoredTable:
         rows = self.spark.read.parquet(*(f"{version.location}/rows" for version in versions))
         if all(version.kind == _APPEND for version in versions[1:]):
             return rows
-        if self._combine is None:
-            raise ValueError(f"{self.location} holds upserts; open it with its combine rule")
-        return self._combine(rows)
+        return (self._combine or self._noted_rule(versions[-1]))(rows)
+
+    def _noted_rule(self, version: Version) -> Combine:
+        note = f"{version.location}/{_RULE_FILE}"
+        if storage.exists(self.spark, note):
+            name = storage.read_json(self.spark, note)
+            rule = pkgutil.resolve_name(f"aislewise.{name}")
+            if getattr(rule, "stored_name", None) == name:
+                return rule
+        raise ValueError(f"{self.location} holds upserts; open it with its combine rule")
 
     def _ledger(self, versions: list[Version]) -> DataFrame | None:
         locations = (f"{version.location}/ledger" for version in versions)
@@ -128,6 +146,8 @@ class StoredTable:
             rows.write.parquet(f"{folder}/rows")
             if ledger is not None:
                 ledger.write.parquet(f"{folder}/ledger")
+            if hasattr(self._combine, "stored_name"):
+                storage.write_json(self.spark, f"{folder}/{_RULE_FILE}", self._combine.stored_name)
 
         return self._folder.commit(label, write)
 
