@@ -17,10 +17,16 @@ NULL_MARKERS = ("", "NA")
 
 # Possessive quantifiers keep matching linear and off the JVM stack, however long a field is.
 _TEXT_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_NUMBER = r"(?:-?[0-9]{1,18}|NA|)"
+_DIGITS = r"-?[0-9]{1,18}"
+_NUMBER = rf"(?:{_DIGITS}|NA|)"
 _NUMBER_FIELD = rf'"{_NUMBER}"|{_NUMBER}'
 
 
+def is_number(value: Column) -> Column:
+    """Whether the text of a field is a number by these rules; null for null."""
+    return value.rlike(rf"\A{_DIGITS}\z")
+
+
 def is_record(line: str, schema: StructType) -> Column:
     """Whether column ``line`` is a well-formed record of ``schema``; null for a null line."""
     fields = (_TEXT_FIELD if f.dataType == StringType() else _NUMBER_FIELD for f in schema)

@@ -1,23 +1,23 @@
-"""Loading CSV exports into stored tables, each file once.
+"""Loading CSV exports into stored tables, each line once.
 
-A table notes which files it has taken in, in the same commit as their rows. A file is known by
-its name and its content together, so a rerun adds nothing, while a new export that reuses a name
-is loaded. Files must be complete when they are first seen.
+A table notes which files it has taken in, in the same commit as their rows. A rerun does not even
+read a file that is unchanged. Of one that has grown by whole lines, only those are loaded; one that
+begins differently is a new export under an old name, and is loaded in full.
 """
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.properties import with_readable_time
 from aislewise.operators.ratings import PAIR, rating_totals, ratings_from_totals
 from aislewise.operators.skew import skew_join
 from aislewise.schemas import EVENTS, PROPERTIES, Feed
-from aislewise.sources.csv_files import Locations
+from aislewise.sources.csv_files import Locations, file_stamps, parse_csv
 from aislewise.sources.feeds import parse_feed, read_feed
-from aislewise.sources.scratch import materialize
+from aislewise.sources.scratch import materialize, releasing_scratch, small_frame
 from aislewise.sources.tables import StoredTable
 from aislewise.streaming.counters import ratings_table
 
@@ -25,18 +25,23 @@ log = logging.getLogger(__name__)
 
 
 class _Export:
-    """The parsed lines of some CSV files, read once however many tables take from them."""
-
-    def __init__(self, spark: SparkSession, feed: Feed, source: Locations, format: str):
-        parsed = parse_feed(spark, feed, source, format).withColumns(
-            {
-                "line_hash": F.xxhash64("line"),
-                "rejected_line": F.when(~F.col("accepted"), F.col("line")),
-            }
-        )
-        self._lines = materialize(parsed.drop("line"), "parsed-lines")
-        checksum = F.sum(F.col("line_hash").cast("decimal(20, 0)")).alias("checksum")
-        self._files = self._lines.groupBy("file").agg(checksum)
+    """The parsed lines of the files that are news to any of ``tables``, read only once."""
+
+    def __init__(self, feed: Feed, source: Locations, format: str, *tables: StoredTable):
+        spark = tables[0].spark
+        if format == "csv":
+            stamps = materialize(file_stamps(spark, source), "stamps")
+            parsed = parse_csv(spark, source, feed.schema, _changed_files(stamps, tables))
+        else:
+            stamps = small_frame(spark, [], "file string, stamp string")
+            parsed = parse_feed(spark, feed, source, format)
+        added = {
+            "line_hash": F.xxhash64("line_no", "line"),
+            "rejected_line": F.when(~F.col("accepted"), F.col("line")),
+        }
+        self._lines = materialize(parsed.withColumns(added).drop("line"), "parsed-lines")
+        files = self._lines.groupBy("file").agg(F.max("line_no").alias("last_line"), _checksum())
+        self._files = files.join(stamps, "file", "left")
 
     def deliver(
         self,
@@ -44,15 +49,14 @@ class _Export:
         change: Callable[[DataFrame, DataFrame], None],
         shape: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Apply the files that are new to ``table``, and return the rows that ``shape`` made.
+        """Apply the lines that are new to ``table``, and return the rows that ``shape`` made.
 
         ``change`` is the table's ``append`` or its ``upsert``.
         """
         files, lines = self._files, self._lines
         known = table.ledger()
         if known is not None:
-            files = materialize(files.join(known, files.columns, "left_anti"), "new-files")
-            lines = skew_join(lines, files, "file", "left_semi")
+            files, lines = materialize(files.subtract(known), "new-files"), self._unseen(known)
         rows = shape(lines)
         if known is not None and files.isEmpty():
             log.info("%s already has every file", table.location)
@@ -60,7 +64,30 @@ class _Export:
             change(rows, files)
         return rows
 
+    def _unseen(self, known: DataFrame) -> DataFrame:
+        """The lines after the longest known state of their file that it still begins with."""
+        states = known.select("file", "last_line", F.col("checksum").alias("known")).distinct()
+        states = materialize(states, "known-files")
+        beginnings = skew_join(self._lines, states, "file").where("line_no <= last_line")
+        intact = beginnings.groupBy(*states.columns).agg(_checksum()).where("checksum = known")
+        seen = materialize(intact.groupBy("file").agg(F.max("last_line").alias("seen")), "seen")
+        return skew_join(self._lines, seen, "file", "left").where("seen IS NULL OR line_no > seen")
+
+
+def _checksum() -> Column:
+    return F.sum(F.col("line_hash").cast("decimal(20, 0)")).alias("checksum")
+
+
+def _changed_files(stamps: DataFrame, tables: tuple[StoredTable, ...]) -> list[str] | None:
+    """The files whose stamp some table lacks, or None for all of them."""
+    ledgers = [table.ledger() for table in tables]
+    if any(ledger is None for ledger in ledgers):
+        return None
+    changed = (stamps.join(ledger, stamps.columns, "left_anti") for ledger in ledgers)
+    return sorted({row.file for files in changed for row in files.collect()})
+
 
+@releasing_scratch
 def load_events(
     spark: SparkSession, source: Locations, table: str, quarantine: str, format: str = "csv"
 ) -> DataFrame:
@@ -68,8 +95,8 @@ def load_events(
 
     Returns both tables as one, where each row has either event fields or a ``rejected_line``.
     """
-    export = _Export(spark, EVENTS, source, format)
     good, bad = StoredTable(spark, table), StoredTable(spark, quarantine)
+    export = _Export(EVENTS, source, format, good, bad)
     fields = EVENTS.schema.names
     export.deliver(good, good.append, lambda lines: lines.where("accepted").select(*fields))
     export.deliver(
@@ -78,6 +105,7 @@ def load_events(
     return good.read().unionByName(bad.read().drop("file"), allowMissingColumns=True)
 
 
+@releasing_scratch
 def load_properties(
     spark: SparkSession, source: Locations, table: str, format: str = "csv"
 ) -> DataFrame:
@@ -87,7 +115,7 @@ def load_properties(
         return with_readable_time(lines.where("accepted").select(*PROPERTIES.schema.names))
 
     history = StoredTable(spark, table)
-    _Export(spark, PROPERTIES, source, format).deliver(history, history.append, snapshots)
+    _Export(PROPERTIES, source, format, history).deliver(history, history.append, snapshots)
     return history.read()
 
 
@@ -107,7 +135,7 @@ def merge_ratings(
     Returns the whole table with each pair's ``outcome``: ``kept``, ``inserted`` or ``updated``.
     """
     ratings = ratings_table(spark, table)
-    added = _Export(spark, EVENTS, source, format).deliver(
+    added = _Export(EVENTS, source, format, ratings).deliver(
         ratings, ratings.upsert, lambda lines: rating_totals(lines.where("accepted"))
     )
     new_events = F.col("new_events")

@@ -3,12 +3,14 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from aislewise.functions.csv_records import NULL_MARKERS, parse_records
+from aislewise.functions.csv_records import accepted_records, is_number, parse_records
+from aislewise.session import apply_defaults
 from aislewise.sources import storage
+from aislewise.sources.scratch import materialize
 
 Locations = str | Sequence[str]
 
@@ -35,42 +37,90 @@ def read_untyped_csv(spark: SparkSession, locations: Locations) -> DataFrame:
 def read_csv(
     spark: SparkSession, locations: Locations, schema: StructType | str | None = None
 ) -> DataFrame:
-    """The well-formed records of ``schema``, which is inferred if it is not given."""
+    """The well-formed records of ``schema``, which is inferred if it is not given.
+
+    Fields are found by their header names, in any order. All files must share one header.
+    """
     if schema is None:
         schema = infer_schema(spark, locations)
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return parse_csv(spark, locations, schema).where("accepted").select(*schema.names)
+    lines = spark.read.csv(as_list(locations), **_WHOLE_LINES)
+    if not lines.columns:
+        return spark.createDataFrame([], schema)
+    layout = _layout(lines.columns[0], schema)
+    return accepted_records(lines.toDF("line"), "line", layout).select(*schema.names)
 
 
-def infer_schema(spark: SparkSession, locations: Locations) -> StructType:
-    """Type a column as a number if most of its values are whole numbers, and else as text.
+def infer_schema(spark: SparkSession, locations: Locations, damage: float = 0.0) -> StructType:
+    """Type a column as a number if all its values are whole numbers, and else as text.
 
-    With Spark's own inference, one damaged line would turn a whole column of ids into text.
+    No record is then lost to its types. For columns that are known to hold ids, ``damage`` is the
+    share of other values to put down to damaged lines, which ``parse_csv`` hands back as rejected.
     """
+    names = read_untyped_csv(spark, locations).withColumnsRenamed(HEADER_ALIASES).columns
+    texts = read_csv(spark, locations, StructType([StructField(n, StringType()) for n in names]))
 
-    def vote(name: str) -> Column:
-        value = F.when(~untyped[name].isin(*NULL_MARKERS), untyped[name])
-        return F.count(value.try_cast("long")) * 2 >= F.count(value)
+    def is_numeric(name: str) -> Column:
+        return F.count_if(~is_number(texts[name])) <= damage * F.count(texts[name])
 
-    untyped = read_untyped_csv(spark, locations).withColumnsRenamed(HEADER_ALIASES)
-    numeric = untyped.agg(*map(vote, untyped.columns)).first()
-    kinds = (LongType() if is_numeric else StringType() for is_numeric in numeric)
-    return StructType(list(map(StructField, untyped.columns, kinds)))
+    verdicts = texts.agg(*map(is_numeric, names)).first() if names else ()
+    kinds = (LongType() if verdict else StringType() for verdict in verdicts)
+    return StructType(list(map(StructField, names, kinds)))
 
 
-def parse_csv(spark: SparkSession, locations: Locations, schema: StructType) -> DataFrame:
-    """Every non-blank data line as ``file``, ``line``, the fields of ``schema`` and ``accepted``.
+def file_stamps(spark: SparkSession, locations: Locations) -> DataFrame:
+    """Each ``file`` with a ``stamp`` that changes when it does, without reading any."""
+    files = spark.read.load(as_list(locations), "binaryFile")
+    modified = F.unix_micros("_metadata.file_modification_time")
+    stamp = F.concat_ws(" bytes at ", "_metadata.file_size", modified)
+    return files.select(F.col("_metadata.file_path").alias("file"), stamp.alias("stamp"))
 
-    Fields are found by their header names, in any order. All files must share one header.
+
+def parse_csv(
+    spark: SparkSession, locations: Locations, schema: StructType, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Every non-empty data line as ``file``, ``line_no``, ``line``, the fields and ``accepted``.
+
+    The accepted ones are the records of ``read_csv``. ``only`` limits the files that are read.
     """
-    lines = spark.read.csv(as_list(locations), **_WHOLE_LINES)
-    if lines.columns:
-        layout = _layout(lines.columns[0], schema)
-        lines = lines.select(F.col("_metadata.file_path"), "*").toDF("file", "line")
-    else:
-        layout, lines = schema, spark.createDataFrame([], "file string, line string")
-    return parse_records(lines, "line", layout).select("file", "line", *schema.names, "accepted")
+    text = spark.read.schema("line string").text(as_list(locations))
+    if only is not None:
+        text = text.where(F.col("_metadata.file_path").isin(*only))
+    lines = with_line_numbers(with_file_blocks(text), "file")
+    headers = lines.where(F.col("line_no") == 1).select("line").distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"the files must share one header, not {[row.line for row in headers]}")
+    layout = _layout(headers[0].line, schema) if headers else schema
+    parsed = parse_records(data_lines(lines), "line", layout)
+    return parsed.select("file", "line_no", "line", *schema.names, "accepted")
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Numbered CSV lines without each file's header and without empty lines."""
+    return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+
+
+def with_file_blocks(text: DataFrame) -> DataFrame:
+    """Add the ``file`` and the ``block`` of it from which a text source read each row."""
+    places = {"file": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start")}
+    return text.withColumns(places)
+
+
+def with_line_numbers(text: DataFrame, *file: str) -> DataFrame:
+    """Add ``line_no`` to rows fresh from ``with_file_blocks``; the ``file`` columns name a file.
+
+    Large files are still read in blocks, whose lines get consecutive slots as they are read.
+    Counting the lines of each block then tells how far its slots are from its line numbers.
+    """
+    apply_defaults(text.sparkSession)
+    slotted = materialize(text.withColumn("slot", F.monotonically_increasing_id()), "lines")
+    extent = F.max("slot").alias("last"), F.count("*").alias("n")
+    blocks = slotted.groupBy(*file, "block").agg(*extent)
+    last_line = F.sum("n").over(Window.partitionBy(*file).orderBy("block"))
+    shifts = blocks.select(*file, "block", (last_line - F.col("last")).alias("shift"))
+    numbered = slotted.join(materialize(shifts, "blocks"), [*file, "block"])
+    return numbered.select(*text.columns, (F.col("slot") + F.col("shift")).alias("line_no"))
 
 
 def _layout(header: str, schema: StructType) -> StructType:

@@ -1,7 +1,7 @@
 """Events, property snapshots and the category tree, from any of the forms they are kept in.
 
 ``parquet``  Parquet files or folders
-``stored``   a table written by one of the jobs
+``stored``   a table written by one of the jobs, as it stands after any upserts
 ``table``    a table or view of the session's catalog, by name
 ``avro``     a landed topic
 ``csv``      headered CSV files
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.csv_records import parse_records
 from aislewise.schemas import CSV_LINES, Feed
 from aislewise.sources.avro import read_avro
-from aislewise.sources.csv_files import Locations, as_list, parse_csv
+from aislewise.sources.csv_files import Locations, as_list, data_lines, parse_csv, read_csv
 from aislewise.sources.tables import StoredTable
 
 TEXT_FORMATS = ("csv", "lines")
@@ -33,7 +33,9 @@ def read_feed(spark: SparkSession, feed: Feed, source: Locations, format: str) -
         return spark.read.schema(feed.schema).parquet(*locations).select(*feed.schema.names)
     if format == "avro":
         return read_avro(spark, locations, feed.schema)
-    if format in TEXT_FORMATS:
+    if format == "csv":
+        return read_csv(spark, locations, feed.schema)
+    if format == "lines":
         return parse_feed(spark, feed, source, format).where("accepted").select(*feed.schema.names)
     if format == "stored":
         tables = [StoredTable(spark, location).read() for location in locations]
@@ -46,16 +48,11 @@ def read_feed(spark: SparkSession, feed: Feed, source: Locations, format: str) -
 
 
 def parse_feed(spark: SparkSession, feed: Feed, source: Locations, format: str) -> DataFrame:
-    """Every data line of a CSV export as ``file``, ``line``, the feed's fields and ``accepted``."""
+    """An export's data lines as ``file``, ``line_no``, ``line``, the fields and ``accepted``."""
     if format == "csv":
         return parse_csv(spark, source, feed.schema)
     if format == "lines":
         lines = data_lines(spark.read.schema(CSV_LINES).parquet(*as_list(source)))
-        named = lines.select(F.col("file_no").cast("string").alias("file"), "line")
+        named = lines.select(F.col("file_no").cast("string").alias("file"), "line_no", "line")
         return parse_records(named, "line", feed.schema)
     raise ValueError(f"{format!r} is not a text format; choose from {TEXT_FORMATS}")
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Numbered CSV lines without each file's header and without empty lines."""
-    return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))

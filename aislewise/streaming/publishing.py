@@ -7,15 +7,15 @@ published messages can be landed just like a broker's topics.
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.operators.skew import skew_join
 from aislewise.schemas import CSV_LINES, TOPIC_MESSAGES
 from aislewise.sources import storage
-from aislewise.sources.feeds import TEXT_FORMATS, data_lines
-from aislewise.sources.scratch import materialize, short_lived_scratch
+from aislewise.sources.csv_files import data_lines, with_file_blocks, with_line_numbers
+from aislewise.sources.feeds import TEXT_FORMATS
+from aislewise.sources.scratch import short_lived_scratch
 from aislewise.sources.streams import KAFKA_SCHEME, file_stream, to_kafka_records
 from aislewise.streaming.batches import for_each_batch
 
@@ -32,7 +32,8 @@ def publish_lines(
 
     :param exports: for each topic, where its ``csv`` files or its tables of ``lines`` arrive
     :param destination: a folder, which gets each line exactly once, or ``kafka://host:port``,
-        where a batch that was stopped halfway is sent again under the same message keys
+        where a batch that was stopped halfway is sent again under the same message keys, by which
+        landing knows the repeats
     """
     if format not in TEXT_FORMATS:
         raise ValueError(f"{format!r} is not a text format; choose from {TEXT_FORMATS}")
@@ -41,13 +42,13 @@ def publish_lines(
         if format == "lines":
             lines = file_stream(spark, exports[topic], CSV_LINES)
         else:
-            text = file_stream(spark, exports[topic], "line string", "text")
-            lines = text.select("line", "_metadata.file_path", "_metadata.file_block_start")
+            lines = with_file_blocks(file_stream(spark, exports[topic], "line string", "text"))
+            lines = lines.withColumn("file_no", F.xxhash64("file")).drop("file")
         return lines.withColumn("topic", F.lit(topic))
 
     def publish(batch: DataFrame, name: str) -> None:
         with short_lived_scratch(spark):
-            lines = batch if format == "lines" else _number_lines(batch)
+            lines = batch if format == "lines" else with_line_numbers(batch, "topic", "file_no")
             _send(_as_messages(data_lines(lines)), destination, name)
 
     lines = reduce(DataFrame.unionByName, map(lines_of, sorted(exports)))
@@ -59,24 +60,6 @@ def published_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TOPIC_MESSAGES).parquet(folder, recursiveFileLookup=True)
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Give text lines a ``file_no`` and a ``line_no``, with large files still read in blocks.
-
-    A block's lines get consecutive slots as they are read. Counting the lines of each block
-    then tells how far its slots are from its line numbers.
-    """
-    block = ["topic", "file_no", "file_block_start"]
-    slotted = text.withColumns(
-        {"file_no": F.xxhash64("file_path"), "slot": F.monotonically_increasing_id()}
-    )
-    slotted = materialize(slotted.drop("file_path"), "lines")
-    blocks = slotted.groupBy(*block).agg(F.max("slot").alias("last_slot"), F.count("*").alias("n"))
-    last_line = F.sum("n").over(Window.partitionBy("topic", "file_no").orderBy("file_block_start"))
-    shifts = blocks.select(*block, (last_line - F.col("last_slot")).alias("shift"))
-    numbered = skew_join(slotted, materialize(shifts, "blocks"), block)
-    return numbered.withColumn("line_no", F.col("slot") + F.col("shift"))
-
-
 def _as_messages(lines: DataFrame) -> DataFrame:
     now = F.unix_millis(F.current_timestamp())
     return lines.select("topic", "file_no", "line_no", now, "line").toDF(*TOPIC_MESSAGES.names)

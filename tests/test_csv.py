@@ -7,7 +7,13 @@ import pytest
 from aislewise.functions.csv_records import parse_records
 from aislewise.schemas import CATEGORIES, CATEGORY_TREE, EVENTS, ITEM_PROPERTIES, PROPERTIES
 from aislewise.sources.avro import write_new_avro
-from aislewise.sources.csv_files import read_csv, read_untyped_csv, write_new_csv
+from aislewise.sources.csv_files import (
+    infer_schema,
+    parse_csv,
+    read_csv,
+    read_untyped_csv,
+    write_new_csv,
+)
 from aislewise.sources.feeds import parse_feed, read_feed
 from aislewise.sources.scratch import small_frame
 from aislewise.sources.tables import StoredTable
@@ -33,6 +39,8 @@ ACCEPTED = {
     '1,2,x,"' + 'ab""' * 50_000 + '"': (1, 2, "x", 'ab"' * 50_000),
 }
 REJECTED = [
+    " ",
+    "\t ",
     PROPERTY_HEADER,
     "1,2,colour",
     "1,2,colour,red,extra",
@@ -84,6 +92,8 @@ def test_files_that_disagree_about_the_header_are_refused(spark, tmp_path):
     write_lines(tmp_path / "b.csv", "parentid,categoryid", "1,3")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(tmp_path), CATEGORY_TREE).collect()
+    with pytest.raises(ValueError, match="share one header"):
+        parse_csv(spark, str(tmp_path), CATEGORY_TREE)
 
 
 def test_a_file_that_is_split_between_tasks_loses_only_its_header(configured, tmp_path):
@@ -98,7 +108,9 @@ def test_windows_files_and_compressed_files(spark, tmp_path):
     text = f"{CATEGORY_HEADER}\r\n1,\r\n2,1\r\n"
     (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
-    assert rows_of(read_csv(spark, str(tmp_path), CATEGORY_TREE)) == [(1, None)] * 2 + [(2, 1)] * 2
+    for read in (read_csv, parse_csv):
+        edges = read(spark, str(tmp_path), CATEGORY_TREE).select(*CATEGORY_TREE.names)
+        assert rows_of(edges) == [(1, None)] * 2 + [(2, 1)] * 2
 
 
 @pytest.mark.parametrize("lines", [[], [EVENT_HEADER]])
@@ -116,6 +128,14 @@ def test_untyped_and_inferred_reading(spark, tmp_path):
     assert rows_of(inferred) == [(5, 1, "view", 10, None), (6, 2, "view", 10, 7)]
 
 
+def test_inference_loses_no_row_of_a_mixed_column(spark, tmp_path):
+    names = ["400", "401", "402", "categoryid", "available"]
+    file = write_lines(tmp_path / "a.csv", PROPERTY_HEADER, *(f"1,2,{name},+1" for name in names))
+    assert rows_of(read_csv(spark, file)) == [(1, 2, name, "+1") for name in sorted(names)]
+    as_ids = parse_csv(spark, file, infer_schema(spark, file, damage=0.5))
+    assert rows_of(as_ids.where("NOT accepted").select("line_no")) == [(5,), (6,)]
+
+
 @pytest.mark.parametrize("format", ["csv", "avro", "parquet", "stored", "table"])
 def test_every_format_gives_the_rows_back(spark, tmp_path, format):
     rows = [(1, 2**40, " a,", 'say "é"\\'), (None, None, None, None), *[(-1, 3, "x", "y")] * 2]
