@@ -16,19 +16,29 @@ from aislewise.sources.scratch import materialize
 from aislewise.sources.versions import VersionedFolder
 
 MODEL_LABEL = "model"
+MLLIB, SPLIT = SOLVERS = ("mllib", "split")
 
 
 @dataclass(frozen=True)
 class AlsParams:
-    """The settings of a fit. A vector is regularised by ``reg_lambda`` times its rated pairs."""
+    """The settings of a fit. A vector is regularised by ``reg_lambda`` times its rated pairs.
+
+    Both solvers minimise the same loss. ``mllib`` is several times faster, but solves all pairs of
+    an id in one task and takes at most 2**32 ids. ``split`` shares out a busy id and has no limit.
+    ``blocks`` is the least number of blocks that MLlib deals the ratings into.
+    """
 
     rank: int = 20
     iterations: int = 20
     reg_lambda: float = 0.1
     alpha: float = 0.5
+    solver: str = MLLIB
+    blocks: int = 4
 
     def __post_init__(self):
-        if min(self.rank, self.iterations) < 1 or self.reg_lambda <= 0 or self.alpha < 0:
+        if self.solver not in SOLVERS:
+            raise ValueError(f"unknown solver {self.solver!r}; choose from {SOLVERS}")
+        if min(self.rank, self.iterations, self.blocks, self.reg_lambda) <= 0 or self.alpha < 0:
             raise ValueError(f"{self}: alpha must be at least 0 and the other settings positive")
 
 
@@ -48,12 +58,8 @@ class FactorModel:
         cls, visitors: DataFrame, items: DataFrame, params: AlsParams = DEFAULT_PARAMS
     ) -> FactorModel:
         """A model from vectors of unknown quality; a damaged vector counts as absent."""
-        usable = is_usable("features", params.rank)
-        return cls(
-            visitors.where(usable).select("visitorid", "features"),
-            items.where(usable).select("itemid", "features"),
-            params,
-        )
+        rank = params.rank
+        return cls(undamaged(visitors, "visitorid", rank), undamaged(items, "itemid", rank), params)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FactorModel:
@@ -107,6 +113,11 @@ class FactorModel:
         return joined.select(*rows.columns, prediction.alias("prediction"))
 
 
+def undamaged(vectors: DataFrame, id_column: str, rank: int) -> DataFrame:
+    """The ids and ``features`` of the vectors that are ``rank`` finite numbers."""
+    return vectors.where(is_usable("features", rank)).select(id_column, "features")
+
+
 def by_kind(visitors: DataFrame, items: DataFrame) -> DataFrame:
     """A per-visitor and a per-item table with the same other columns, under ``kind`` and ``id``."""
 
