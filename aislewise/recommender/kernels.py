@@ -1,9 +1,4 @@
-"""The dense matrix arithmetic that tasks do on the bounded blocks that Spark hands them.
-
-The last digits of a fast matrix product depend on where in the matrix a vector stands. It is
-therefore used only to screen items; every close call is settled by ``exact_dots``, so that equal
-vectors always tie and results do not depend on how the rows were partitioned.
-"""
+"""The dense matrix arithmetic that tasks do on the bounded blocks that Spark hands them."""
 
 from collections.abc import Iterator
 
@@ -13,8 +8,6 @@ import pyarrow.compute as pc
 
 # Far above the rounding error of a dot product, relative to the lengths of its two vectors.
 SLACK = 1e-12
-QUERIES_AT_ONCE = 512
-FIRST_TILE, LARGEST_TILE = 256, 1024
 NUMBERS_AT_ONCE = 2**21
 
 
@@ -38,190 +31,22 @@ def exact_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
-def best_matches(
-    queries: np.ndarray,
-    floors: np.ndarray,
-    barred: tuple[np.ndarray, np.ndarray],
-    ids: np.ndarray,
-    items: np.ndarray,
-    count: int,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (query row, place, item id, score) arrays with each query's ``count`` best items.
-
-    Items that score under a query's floor may be left out. ``barred`` lists forbidden matches
-    as ascending query rows and their item ids.
-    """
-    # Of a crowd of equal vectors, only those with the smallest ids can make any list.
-    ids, items, runs = _longest_first(ids, items)
-    eligible = _places(runs) <= count + np.bincount(barred[0]).max(initial=0)
-    ids, items = ids[eligible], items[eligible]
-    tiles = list(_tiles(items, max(FIRST_TILE, count)))
-
-    by_id, applies = np.argsort(ids), np.isin(barred[1], ids)
-    barred_rows = barred[0][applies]
-    barred_columns = by_id[np.searchsorted(ids[by_id], barred[1][applies])]
-
-    for first in range(0, len(queries), QUERIES_AT_ONCE):
-        chunk = slice(first, first + QUERIES_AT_ONCE)
-        bars = slice(*np.searchsorted(barred_rows, [chunk.start, chunk.stop]))
-        lists = _Lists(queries[chunk], floors[chunk], ids, items, count)
-        lists.screen(tiles, barred_rows[bars] - first, barred_columns[bars])
-        yield lists.rows + first, _places(lists.rows), ids[lists.columns], lists.scores
-
-    # An all-zero query scores every item 0, so ids alone decide.
-    for row in np.flatnonzero(~queries.any(axis=1)):
-        bars = barred_columns[slice(*np.searchsorted(barred_rows, [row, row + 1]))]
-        columns = np.setdiff1d(by_id[: count + len(bars)], bars, assume_unique=True)[:count]
-        rows = np.full(len(columns), row)
-        yield rows, _places(rows), ids[columns], np.zeros(len(columns))
-
-
-def _longest_first(ids: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids and items by falling length, and a number that runs of equal vectors share."""
-    order = np.lexsort((ids, items.sum(axis=1), -np.linalg.norm(items, axis=1)))
-    items = items[order]
-    return ids[order], items, np.cumsum(np.diff(items, axis=0, prepend=np.inf).any(axis=1))
-
-
-def _tiles(items: np.ndarray, width: int) -> Iterator[tuple[int, float, np.ndarray]]:
-    """Runs of items as (first row, longest length, single-precision copy scaled by it)."""
-    start = 0
-    while start < len(items):
-        longest = np.linalg.norm(items[start])
-        yield start, longest, _single(items[start : start + width] / (longest or 1))
-        start, width = start + width, min(2 * width, LARGEST_TILE)
-
-
-def _single(vectors: np.ndarray) -> np.ndarray:
-    """Vectors of length up to 1 in single precision, without terms whose underflow is slow."""
-    return np.where(np.abs(vectors) < SLACK, 0, vectors).astype(np.float32)
-
-
-def _places(sorted_rows: np.ndarray) -> np.ndarray:
-    sizes = np.bincount(sorted_rows)
-    return np.arange(1, len(sorted_rows) + 1) - (np.cumsum(sizes) - sizes)[sorted_rows]
-
-
-class _Lists:
-    """The best items so far of a few queries, as (row, column, score) in the order of the lists."""
-
-    def __init__(
-        self,
-        queries: np.ndarray,
-        floors: np.ndarray,
-        ids: np.ndarray,
-        items: np.ndarray,
-        count: int,
-    ):
-        self._queries, self._floors = queries, floors.copy()
-        self._ids, self._items, self._count = ids, items, count
-        self.rows, self.columns = np.empty((2, 0), np.int64)
-        self.scores = np.empty(0)
-
-    def screen(self, tiles: list, barred_rows: np.ndarray, barred_columns: np.ndarray) -> None:
-        """Go through ever shorter items, and retire a query once none can reach its list."""
-        reach = np.linalg.norm(self._queries, axis=1)
-        units = _single(self._queries / np.where(reach > 0, reach, 1)[:, None])
-        slack = 4 * (units.shape[1] + 2) * np.finfo(np.float32).eps
-        waiting = np.empty((2, 0), np.int64)
-        for start, longest, tile in tiles:
-            is_active = (reach > 0) & (reach * longest * (1 + SLACK) >= self._floors)
-            active = np.flatnonzero(is_active)
-            if not len(active):
-                break
-            rough = units[active] @ tile.T
-            offsets = barred_columns - start
-            here = is_active[barred_rows] & (offsets >= 0) & (offsets < len(tile))
-            rough[np.searchsorted(active, barred_rows[here]), offsets[here]] = -np.inf
-
-            needed = np.maximum(self._floors[active] / (reach[active] * (longest or 1)), -1)
-            if start == 0 and len(tile) >= self._count:
-                needed = np.maximum(needed, np.partition(rough, -self._count)[:, -self._count])
-            needed = (needed - slack).astype(np.float32)
-            hopeful = np.flatnonzero(rough.max(axis=1) >= needed)
-            close = np.flatnonzero(rough[hopeful] >= needed[hopeful, None])
-            found = [active[hopeful[close // len(tile)]], start + close % len(tile)]
-            waiting = np.hstack([waiting, found])
-            if waiting.shape[1] >= len(active) * self._count:
-                self._admit(*waiting)
-                waiting = waiting[:, :0]
-        self._admit(*waiting)
-
-    def _admit(self, rows: np.ndarray, columns: np.ndarray) -> None:
-        """Score candidates exactly, keep the best, and raise the floors of full lists."""
-        scores = np.append(self.scores, exact_dots(self._queries[rows], self._items[columns]))
-        rows, columns = np.append(self.rows, rows), np.append(self.columns, columns)
-        order = np.lexsort((self._ids[columns], -scores, rows.astype(np.int16)))
-        places = _places(rows[order])
-        last, kept = order[places == self._count], order[places <= self._count]
-        self._floors[rows[last]] = np.maximum(self._floors[rows[last]], scores[last])
-        self.rows, self.columns, self.scores = rows[kept], columns[kept], scores[kept]
-
-
-def count_ahead(
-    queries: np.ndarray,
-    targets: tuple[np.ndarray, np.ndarray, np.ndarray],
-    ids: np.ndarray,
-    items: np.ndarray,
-) -> np.ndarray:
-    """For each target, how many items score higher, or the same with a smaller id.
-
-    ``targets`` holds ascending query rows, and an item id and its exact score for each. Items
-    too short to match a score in size are not scored: its sign puts them all on one side.
-    """
-    target_rows, target_ids, target_scores = targets
-    ids, items, runs = _longest_first(ids, items)
-    lengths, reach = np.linalg.norm(items, axis=1), np.linalg.norm(queries, axis=1)[target_rows]
-    least_length = np.abs(target_scores) * (1 - SLACK) / np.where(reach > 0, reach, 1)
-    rivals = np.searchsorted(-lengths, -least_length, side="right")
-    ahead = np.where(target_scores < 0, len(ids) - rivals, 0)
-
-    slacks, ties_with_itself = SLACK * reach * lengths.max(initial=0), np.isin(target_ids, ids)
-    step = max(NUMBERS_AT_ONCE // (len(ids) + 1), 1)
-    for first in range(0, len(queries), step):
-        chunk = range(*np.searchsorted(target_rows, [first, first + step]))
-        rough = queries[first : first + step] @ items[: rivals[chunk].max(initial=0)].T
-        for target in chunk:
-            row, score, slack = target_rows[target], target_scores[target], slacks[target]
-            scores = rough[row - first, : rivals[target]]
-            surely, maybe = scores > score + slack, scores >= score - slack
-            count = np.count_nonzero(surely)
-            if np.count_nonzero(maybe) > count + ties_with_itself[target]:
-                close = np.flatnonzero(maybe & ~surely)
-                exact = _exact_scores(queries[row], items, close, runs) if slack else 0.0
-                wins_tie = (exact == score) & (ids[close] < target_ids[target])
-                count += np.count_nonzero((exact > score) | wins_tie)
-            ahead[target] += count
-    return ahead
-
-
-def _exact_scores(
-    query: np.ndarray, items: np.ndarray, columns: np.ndarray, runs: np.ndarray
-) -> np.ndarray:
-    """The scores of the items at ascending ``columns``, computed once per run of equal vectors."""
-    opens_run = np.diff(runs[columns], prepend=-1) != 0
-    return exact_dots(query[None], items[columns[opens_run]])[np.cumsum(opens_run) - 1]
-
-
 def cone_ceilings(
     queries: np.ndarray, axes: np.ndarray, spreads: np.ndarray, longest: np.ndarray
 ) -> np.ndarray:
     """The most that each query can score in each cone of items.
 
     A cone's items lie within the angle ``spreads`` of its unit axis and are at most ``longest``.
+    An axis of zeros bounds only the length.
     """
     reach = np.linalg.norm(queries, axis=1, keepdims=True)
     angles = np.arccos(np.clip(queries @ axes.T / np.where(reach > 0, reach, 1), -1, 1))
+    angles[:, ~axes.any(axis=1)] = 0
     # The arc cosine magnifies rounding error near 1 to its square root.
     alignment = np.cos(np.clip(angles - spreads, 0, np.pi / 2)) + np.sqrt(SLACK)
     return reach * longest * alignment
 
 
-def preferences(queries: np.ndarray, choices: np.ndarray) -> np.ndarray:
-    """The place, from 0, that each query gives each choice by their dot product."""
-    return np.argsort(np.argsort(-(queries @ choices.T), kind="stable"))
-
-
 def in_slices(batches: Iterator[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a matrix with that many numbers for each of their rows stays small."""
     rows = max(NUMBERS_AT_ONCE // numbers_per_row, 1)
