@@ -12,6 +12,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.jobs import catalogue, loads, models, reports, streams
+from aislewise.jobs.sql import NamedTable, answer_sql
 from aislewise.plans.index import named_queries
 from aislewise.plans.shop import Shop
 from aislewise.recommender.model import AlsParams
@@ -31,9 +32,18 @@ def query(spark: SparkSession, folder: str, name: str, output: str | None = None
     return StoredTable(spark, output).replace(result) if output else result
 
 
-def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement over the shop's tables in a folder."""
-    return Shop(spark, folder).sql(statement)
+def sql(
+    spark: SparkSession,
+    statement: str,
+    tables: Sequence[str] = (),
+    folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run Spark SQL over named inputs and stored results, or over the shop's tables in a folder."""
+    if folder:
+        Shop(spark, folder).register_views()
+    result = answer_sql(spark, statement, [NamedTable.parse(table) for table in tables])
+    return StoredTable(spark, output).replace(result) if output else result
 
 
 COMMANDS = (
@@ -41,6 +51,8 @@ COMMANDS = (
     reports.report_property_statistics,
     reports.report_category_statistics,
     reports.report_visitor_funnel,
+    reports.store_sessions,
+    reports.store_bought_together,
     loads.load_events,
     loads.load_properties,
     loads.store_ratings,
@@ -76,10 +88,14 @@ OPTION_HELP = {
     "model": "the folder of the model's saved versions",
     "progress": "the folder in which the stream notes how far it has got",
     "every": "keep running, and look for new input this often, such as '1 minute'",
-    "count": "the length of each visitor's list",
+    "count": "the length of each list",
     "rank": "the length of the vectors",
     "reg_lambda": "the strength of regularisation",
     "alpha": "how fast confidence grows with the rating",
+    "solver": "mllib, or split to share the pairs of a very busy id between tasks",
+    "blocks": "the least number of blocks that MLlib deals the ratings into",
+    "test_share": "the share of the pairs to keep out of every fit",
+    "tables": "each as name=[feed.]format:location, such as clicks=events.csv:exports/events",
 }
 
 
@@ -133,6 +149,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for setting in fields(AlsParams):
             default = [setting.default] if several else setting.default
             add(setting.name, type=type(setting.default), nargs=several, default=default)
+    elif kind == Sequence[str]:
+        add(parameter.name, nargs="+", default=parameter.default)
     elif kind is bool:
         add(parameter.name, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:

@@ -1,14 +1,16 @@
 """Exports and upkeep of the category tree, and the events enriched from the catalogue."""
 
 import logging
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.csv_records import accepted_records
 from aislewise.operators import categories
-from aislewise.operators.enrichment import event_features
+from aislewise.operators.enrichment import category_timeline, event_features, property_recency
 from aislewise.schemas import ANCESTOR_MAP, CATEGORIES, EVENTS, PROPERTIES, TOPIC_MESSAGES
+from aislewise.session import side_by_side
 from aislewise.sources import storage
 from aislewise.sources.csv_files import (
     Locations,
@@ -18,8 +20,8 @@ from aislewise.sources.csv_files import (
     write_new_csv,
 )
 from aislewise.sources.feeds import read_feed
-from aislewise.sources.scratch import materialize
-from aislewise.sources.tables import StoredTable
+from aislewise.sources.scratch import materialize, releasing_scratch
+from aislewise.sources.tables import StoredTable, combine_rule
 
 # The shop's number of top-level categories; any other number points to a damaged tree.
 EXPECTED_ROOTS = 25
@@ -40,6 +42,7 @@ def export_root_categories(
     return roots
 
 
+@releasing_scratch
 def export_ancestor_map(
     spark: SparkSession,
     source: Locations,
@@ -60,6 +63,7 @@ def export_ancestor_map(
     return ancestors
 
 
+@releasing_scratch
 def export_event_features(
     spark: SparkSession,
     events: Locations,
@@ -76,15 +80,21 @@ def export_event_features(
     Roots come from the export at ``ancestor_map``, which is made from ``tree`` if it is absent.
     SQL finds the written table as ``name``: in the catalog, or if ``temporary`` in this session.
     """
-    if storage.exists(spark, ancestor_map):
-        ancestors = read_exported_csv(spark, ancestor_map, ANCESTOR_MAP)
-    else:
-        ancestors = export_ancestor_map(spark, tree, ancestor_map, format, single_file=False)
-    enriched = event_features(
-        read_feed(spark, EVENTS, events, format),
-        read_feed(spark, PROPERTIES, properties, format),
-        ancestors,
-    )
+    actions = read_feed(spark, EVENTS, events, format)
+    snapshots = read_feed(spark, PROPERTIES, properties, format)
+
+    def exported_map() -> DataFrame:
+        if storage.exists(spark, ancestor_map):
+            return read_exported_csv(spark, ancestor_map, ANCESTOR_MAP)
+        return export_ancestor_map(spark, tree, ancestor_map, format, single_file=False)
+
+    parts = [
+        exported_map,
+        lambda: category_timeline(snapshots),
+        lambda: materialize(property_recency(actions, snapshots), "recency"),
+    ]
+    ancestors, timeline, recency = side_by_side(spark, call, parts)
+    enriched = event_features(actions, timeline.with_details(ancestors, "categoryid"), recency)
     table = StoredTable(spark, output)
     written = table.replace(enriched)
     if temporary:
@@ -94,7 +104,8 @@ def export_event_features(
     return written
 
 
-def _last_word(edges: DataFrame) -> DataFrame:
+@combine_rule
+def latest_parents(edges: DataFrame) -> DataFrame:
     """Each category's parent by its last message; an edge without a message ranks lowest."""
     last = F.max(F.struct(*_MESSAGE_ORDER, "parentid")).alias("last")
     return edges.groupBy("categoryid").agg(last).select("categoryid", "last.*")
@@ -102,9 +113,10 @@ def _last_word(edges: DataFrame) -> DataFrame:
 
 def tree_table(spark: SparkSession, location: str) -> StoredTable:
     """Open a stored tree: one row per category, with the message that last set its parent."""
-    return StoredTable(spark, location, _last_word)
+    return StoredTable(spark, location, latest_parents)
 
 
+@releasing_scratch
 def store_category_tree(
     spark: SparkSession, source: Locations, tree: str, ancestors: str, format: str = "csv"
 ) -> DataFrame:
@@ -126,7 +138,7 @@ def apply_category_changes(
     deliveries = spark.read.schema(TOPIC_MESSAGES).parquet(*as_list(messages))
     of_categories = deliveries.where(F.col("topic") == CATEGORIES.topic)
     records = accepted_records(of_categories, "payload", CATEGORIES.schema, *_MESSAGE_ORDER)
-    changes = _last_word(records.where(F.isnotnull("categoryid")))
+    changes = latest_parents(records.where(F.isnotnull("categoryid")))
 
     stored_tree, stored_map = tree_table(spark, tree), StoredTable(spark, ancestors)
     before = stored_map.read().withColumnRenamed("ancestorid", "old_ancestorid")

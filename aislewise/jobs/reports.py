@@ -1,4 +1,4 @@
-"""Profiles of the three feeds, and the conversion report."""
+"""Profiles of the three feeds, the conversion report, sessions and products bought together."""
 
 import logging
 
@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.operators import activity, categories, funnel, properties
+from aislewise.operators.baskets import LIST_LENGTH, bought_together
+from aislewise.operators.sessions import SESSION_GAP_MS, sessions
 from aislewise.schemas import CATEGORIES, EVENTS, PROPERTIES
 from aislewise.session import side_by_side
-from aislewise.sources.csv_files import Locations, read_csv
+from aislewise.sources.csv_files import Locations, infer_schema, read_csv
 from aislewise.sources.feeds import read_feed
-from aislewise.sources.scratch import materialize, persisted
+from aislewise.sources.scratch import materialize, persisted, releasing_scratch
 from aislewise.sources.tables import StoredTable
 
+# Ids are numbers, so up to this share of other values in a tree is put down to damaged lines.
+DAMAGED_IDS = 0.5
+
 log = logging.getLogger(__name__)
 
 
@@ -31,18 +36,19 @@ def report_event_statistics(
     counts.createOrReplaceTempView("report_visitor_counts")
 
     totals = activity.event_profile(events).select(F.struct("*")).scalar()
-    spread = activity.activity_summary(counts)
+    frequencies = activity.count_frequencies(counts)
+    spread = activity.activity_summary(frequencies)
     summary = spread.withColumn("totals", totals).select("totals.*", *spread.columns)
     tables = {
         "summary": summary,
-        "activity_histogram": activity.activity_histogram(counts),
+        "activity_histogram": activity.activity_histogram(frequencies),
         "events_per_weekday": activity.events_per_weekday(events),
     }
 
     def write(name: str) -> DataFrame:
         return StoredTable(spark, f"{report}/{name}").replace(tables[name])
 
-    with persisted(counts):
+    with persisted(frequencies):
         return side_by_side(spark, write, tables)[0]
 
 
@@ -73,7 +79,7 @@ def report_category_statistics(
     ``report_tree`` for SQL.
     """
     if format == "csv":
-        tree = read_csv(spark, source, schema)
+        tree = read_csv(spark, source, schema or infer_schema(spark, source, DAMAGED_IDS))
     else:
         tree = read_feed(spark, CATEGORIES, source, format)
     tree.createOrReplaceTempView("report_tree")
@@ -88,3 +94,29 @@ def report_visitor_funnel(
     written = StoredTable(spark, report).replace(visitors.orderBy(*funnel.buyer_order()))
     log.info("the funnel report has %d visitors", written.count())
     return written
+
+
+@releasing_scratch
+def store_sessions(
+    spark: SparkSession,
+    source: Locations,
+    output: str,
+    format: str = "csv",
+    gap_ms: int = SESSION_GAP_MS,
+) -> DataFrame:
+    """Cut each visitor's events into visits, and write their times and funnel counts."""
+    events = read_feed(spark, EVENTS, source, format)
+    return StoredTable(spark, output).replace(sessions(events, gap_ms))
+
+
+@releasing_scratch
+def store_bought_together(
+    spark: SparkSession,
+    source: Locations,
+    output: str,
+    format: str = "csv",
+    count: int = LIST_LENGTH,
+) -> DataFrame:
+    """Write the products most often ordered with each product, to recommend at the cart."""
+    events = read_feed(spark, EVENTS, source, format)
+    return StoredTable(spark, output).replace(bought_together(events, count))

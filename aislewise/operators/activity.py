@@ -48,13 +48,18 @@ def events_per_visitor(events: DataFrame) -> DataFrame:
     return events.groupBy("visitorid").agg(F.count("*").alias("counted_events"))
 
 
+def count_frequencies(counts: DataFrame) -> DataFrame:
+    """How many ``visitors`` have each number of ``counted_events``."""
+    return counts.groupBy("counted_events").agg(F.count("*").alias("visitors"))
+
+
 def activity_summary(
-    counts: DataFrame, thresholds: Sequence[int] = ACTIVITY_THRESHOLDS
+    frequencies: DataFrame, thresholds: Sequence[int] = ACTIVITY_THRESHOLDS
 ) -> DataFrame:
     """One row: mean, maximum, spread and median of the counts, and visitors over each threshold."""
     count, visitors = F.col("counted_events"), F.col("visitors")
     n, total, scatter = _moments()
-    return _frequencies(counts).agg(
+    return frequencies.agg(
         (total.cast("double") / n).alias("mean_events"),
         F.max(count).alias("max_events"),
         F.sqrt(F.try_divide(scatter.cast("double"), n * (n - 1.0))).alias("sd_events"),
@@ -65,12 +70,11 @@ def activity_summary(
 
 def with_standard_units(counts: DataFrame) -> DataFrame:
     """Add each visitor's z-score as ``standard_units``; null if the counts do not vary."""
-    return _standardize(counts, _frequencies(counts))
+    return _standardize(counts, count_frequencies(counts))
 
 
-def activity_histogram(counts: DataFrame, width: float = HISTOGRAM_BIN_WIDTH) -> DataFrame:
+def activity_histogram(frequencies: DataFrame, width: float = HISTOGRAM_BIN_WIDTH) -> DataFrame:
     """Visitors per bin of z-scores. Bins centre on multiples of ``width`` and include their top."""
-    frequencies = _frequencies(counts)
     scores = _standardize(frequencies, frequencies).where(F.isnotnull("standard_units"))
     bin_no = F.ceil(F.col("standard_units") / width - 0.5).alias("bin_no")
     bins = scores.groupBy(bin_no).agg(F.sum("visitors").alias("visitors"))
@@ -78,10 +82,6 @@ def activity_histogram(counts: DataFrame, width: float = HISTOGRAM_BIN_WIDTH) ->
     return bins.select("bin_no", centre, "visitors").orderBy("bin_no")
 
 
-def _frequencies(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("counted_events").agg(F.count("*").alias("visitors"))
-
-
 def _moments() -> tuple[Column, Column, Column]:
     """Aggregates of the frequencies, as exact integers: n, sum(x) and n * sum(x^2) - sum(x)^2."""
     count = F.col("counted_events").cast("decimal(19, 0)")

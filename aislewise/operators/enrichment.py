@@ -20,11 +20,12 @@ from aislewise.operators.properties import (
 )
 from aislewise.operators.ratings import rated_events, with_event_rating
 from aislewise.operators.skew import skew_join
-from aislewise.operators.timeline import Timeline
+from aislewise.operators.timeline import SnapshotTimes, Timeline
 from aislewise.session import side_by_side
 from aislewise.sources.scratch import materialize
 
 _COPIES_PER_ROW = 4096
+_MOMENT = ["itemid", "ts_ms"]
 
 
 def active_item_categories(events: DataFrame, properties: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def property_recency_weights(events: DataFrame, properties: DataFrame) -> DataFr
     A snapshot that repeats a value still resets the age.
     """
     moments = events.select("ts_ms", "itemid", "visitorid").distinct()
-    met = Timeline(descriptive_snapshots(properties), series="property").join(moments)
+    met = SnapshotTimes(descriptive_snapshots(properties), "property").join(moments)
     weight = recency_weight("snapshot_ms", "ts_ms").alias("weight")
     return met.select(*moments.columns, "property", weight)
 
@@ -117,27 +118,20 @@ def visitor_property_profile(
     )
 
 
-def event_features(
-    events: DataFrame,
-    properties: DataFrame,
-    ancestors: DataFrame,
-    weights: EventWeights = DEFAULT_WEIGHTS,
-) -> DataFrame:
-    """Every event with its weight, its root, and the count and total recency of its properties."""
-    moment = ["itemid", "ts_ms"]
-
-    def recency_per_moment() -> DataFrame:
-        timeline = Timeline(descriptive_snapshots(properties), series="property")
-        met = timeline.join(events.select(*moment).distinct()).groupBy(*moment)
-        total = F.sum(recency_weight("snapshot_ms", "ts_ms")).alias("weight_sum")
-        return materialize(met.agg(F.count("*").alias("properties"), total), "recency")
+def property_recency(events: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per ``itemid`` and ``ts_ms`` of the events: its earlier ``properties`` and ``weight_sum``."""
+    moments = events.select(*_MOMENT).distinct()
+    met = SnapshotTimes(descriptive_snapshots(properties), "property").join(moments)
+    total = F.sum(recency_weight("snapshot_ms", "ts_ms")).alias("weight_sum")
+    return met.groupBy(*_MOMENT).agg(F.count("*").alias("properties"), total)
 
-    def roots_in_time() -> Timeline:
-        return category_timeline(properties).with_details(ancestors, "categoryid")
 
-    recency, roots = side_by_side(events.sparkSession, call, [recency_per_moment, roots_in_time])
+def event_features(
+    events: DataFrame, roots: Timeline, recency: DataFrame, weights: EventWeights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """Each event with its weight, its root by a ``root_timeline`` and its ``property_recency``."""
     rated = with_event_rating(events, weights)
-    return skew_join(roots.join(rated, keep_unmatched=True), recency, moment, "left").select(
+    return skew_join(roots.join(rated, keep_unmatched=True), recency, _MOMENT, "left").select(
         *rated.columns,
         "ancestorid",
         F.zeroifnull("properties").alias("properties"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.times import in_calendar, utc_date
@@ -67,7 +67,8 @@ def heavy_hitters(events: DataFrame, share: float = 0.001) -> DataFrame:
     """The visitors and items that hold at least ``share`` of all events, with their counts.
 
     A frequent-items sketch proposes at most ``2 / share`` ids of each kind and misses none that
-    qualify. A second pass counts only those, so the other ids are never shuffled.
+    qualify. A second pass counts those, and all other events as one, so their ids are never
+    shuffled.
     """
     kinds = {"visitor": "visitorid", "item": "itemid"}
     # One task merges the sketches, so there is one per core rather than one per input block.
@@ -76,6 +77,9 @@ def heavy_hitters(events: DataFrame, share: float = 0.001) -> DataFrame:
     candidates = proposals.unpivot([], list(kinds), "kind", "ids")
     candidates = candidates.select("kind", F.explode("ids").alias("id"))
     ids = events.select(*kinds.values()).toDF(*kinds).unpivot([], list(kinds), "kind", "id")
-    proposed = ids.join(F.broadcast(candidates), ["kind", "id"], "left_semi")
-    counts = proposed.groupBy("kind", "id").agg(F.count("*").alias("events"))
-    return counts.where(F.col("events") / events.agg(F.count("*")).scalar() >= share)
+    proposed = F.broadcast(candidates.withColumn("proposed", F.col("id")))
+    marked = ids.join(proposed, ["kind", "id"], "left")
+    counts = marked.groupBy("kind", F.col("proposed").alias("id")).agg(F.count("*").alias("events"))
+    shares = counts.withColumn("all_events", F.sum("events").over(Window.partitionBy("kind")))
+    is_heavy = F.isnotnull("id") & (F.col("events") / F.col("all_events") >= share)
+    return shares.where(is_heavy).drop("all_events")

@@ -7,7 +7,7 @@ from copy import copy
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.operators.skew import paginate, skew_join
+from aislewise.operators.skew import Pages, paginate, skew_join
 from aislewise.sources.scratch import materialize
 
 MAX_SPANS_PER_LOOKUP = 256
@@ -18,8 +18,8 @@ class Timeline:
 
     Each snapshot becomes a span that lasts until the next one, and an event meets the one span
     that holds its time. Events are never sorted or grouped by item. A history of more than
-    ``limit`` snapshots is cut into pages, so an event is compared with about that many spans at
-    most, even when one item dominates both the events and the snapshots.
+    ``limit`` snapshots is cut into pages, so an event is compared with about that many spans of
+    each history at most, even when one item dominates both the events and the snapshots.
 
     :param snapshots: ``itemid``, ``ts_ms`` and the columns named below
     :param value: the column to look up; at equal times the greatest wins, null lowest
@@ -58,7 +58,7 @@ class Timeline:
         self._spans = materialize(
             spans.select(
                 F.col("itemid").alias("span_item"),
-                self._page_key().alias("span_page"),
+                _page_key(series).alias("span_page"),
                 "span_end",
                 *self._found,
             ),
@@ -90,26 +90,62 @@ class Timeline:
         ]
         probes = events
         if self._pages.levels:
-            probes = self._with_page_keys(events)
+            probes = _with_page_keys(events, self._pages, self._series)
             meets.append(F.col("page_key").eqNullSafe(F.col("span_page")))
         joined = skew_join(probes, self._spans, meets, "left" if keep_unmatched else "inner")
         return joined.select(*events.columns, *self._found)
 
-    def _page_key(self) -> Column:
-        """Tells the pages of an item apart; null for all of its short histories together."""
-        if self._series is None:
-            return F.col("page")
-        return F.when(F.col("page").isNotNull(), F.struct(self._series, "page"))
 
-    def _with_page_keys(self, events: DataFrame) -> DataFrame:
-        """One probe for an item's short histories, and one for each of its long ones."""
+class SnapshotTimes:
+    """Finds only when each of an item's many series last had a snapshot.
 
-        def paged(probes: DataFrame) -> DataFrame:
-            located = self._pages.assign(probes, "ts_ms", just_before=True)
-            return located.select(*events.columns, self._page_key().alias("page_key"))
+    A series is one sorted array of times per page. An event thus meets one row for each row that it
+    gives, and finds its snapshot there by binary search.
+    """
+
+    def __init__(self, snapshots: DataFrame, series: str, limit: int = MAX_SPANS_PER_LOOKUP):
+        history = ["itemid", series]
+        rows = snapshots.select(*history, F.col("ts_ms").alias("snapshot_ms")).dropna()
+        self._series, self._pages = series, paginate(rows, history, "snapshot_ms", limit)
+        times = F.sort_array(F.collect_set("snapshot_ms")).alias("times")
+        pages = self._pages.assign(rows, "snapshot_ms").groupBy(*history, "page").agg(times)
+        named = F.col("itemid").alias("span_item"), _page_key(series).alias("span_page")
+        self._times = materialize(pages.select(*named, series, "times"), "snapshot-times")
+        longest = limit
+        if self._pages.levels:
+            (longest,) = self._times.agg(F.max(F.size("times"))).first()
+        self._steps = [1 << bit for bit in reversed(range((longest - 1).bit_length()))]
+
+    def join(self, events: DataFrame) -> DataFrame:
+        """A row per event and series that has a strictly earlier snapshot, with ``snapshot_ms``."""
+        meets = [F.col("itemid") == F.col("span_item"), F.get("times", 0) < F.col("ts_ms")]
+        probes = events
+        if self._pages.levels:
+            probes = _with_page_keys(events, self._pages, self._series)
+            meets.append(F.col("page_key").eqNullSafe(F.col("span_page")))
+        met = skew_join(probes, self._times, meets).withColumn("at", F.lit(0))
+        for step in self._steps:
+            further = F.expr(f"if(get(times, at + {step}) < ts_ms, at + {step}, at)")
+            met = met.withColumn("at", further)
+        return met.select(*events.columns, self._series, F.get("times", "at").alias("snapshot_ms"))
+
+
+def _page_key(series: str | None) -> Column:
+    """Tells the pages of an item apart; null for all of its short histories together."""
+    if series is None:
+        return F.col("page")
+    return F.when(F.col("page").isNotNull(), F.struct(series, "page"))
+
+
+def _with_page_keys(events: DataFrame, pages: Pages, series: str | None) -> DataFrame:
+    """One probe for an item's short histories, and one for each of its long ones."""
+
+    def paged(probes: DataFrame) -> DataFrame:
+        located = pages.assign(probes, "ts_ms", just_before=True)
+        return located.select(*events.columns, _page_key(series).alias("page_key"))
 
-        if self._series is None:
-            return paged(events)
-        long_histories = self._pages.long_groups.select("itemid", self._series)
-        extra = paged(skew_join(events, long_histories, "itemid")).where("page_key IS NOT NULL")
-        return events.unionByName(extra, allowMissingColumns=True)
+    if series is None:
+        return paged(events)
+    long_histories = pages.long_groups.select("itemid", series)
+    extra = paged(skew_join(events, long_histories, "itemid")).where("page_key IS NOT NULL")
+    return events.unionByName(extra, allowMissingColumns=True)

@@ -19,6 +19,10 @@ def _visitor_counts(spark: SparkSession, folder: str) -> DataFrame:
     return activity.events_per_visitor(Shop(spark, folder).events())
 
 
+def _frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.count_frequencies(_visitor_counts(spark, folder))
+
+
 def event_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of events, visitors and items."""
     return activity.event_profile(Shop(spark, folder).events())
@@ -30,8 +34,8 @@ FROM shop_events"""
 
 
 def events_per_visitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Each visitor's number of events, asked in Spark SQL of the tables by name."""
-    return Shop(spark, folder).sql(EVENTS_PER_VISITOR_SQL)
+    """Each visitor's number of events; events without a visitor together form one row."""
+    return _visitor_counts(spark, folder)
 
 
 EVENTS_PER_VISITOR_SQL = f"SELECT * FROM {VISITOR_COUNTS}"
@@ -39,7 +43,7 @@ EVENTS_PER_VISITOR_SQL = f"SELECT * FROM {VISITOR_COUNTS}"
 
 def activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, maximum, spread and median of events per visitor, and how many visitors return."""
-    return activity.activity_summary(_visitor_counts(spark, folder))
+    return activity.activity_summary(_frequencies(spark, folder))
 
 
 ACTIVITY_SUMMARY_SQL = f"""
@@ -75,7 +79,7 @@ FROM {VISITOR_COUNTS}"""
 
 def activity_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The data of the activity chart: visitors per half standard deviation of event count."""
-    return activity.activity_histogram(_visitor_counts(spark, folder))
+    return activity.activity_histogram(_frequencies(spark, folder))
 
 
 ACTIVITY_HISTOGRAM_SQL = f"""

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.jobs.reports import report_visitor_funnel
+from aislewise.jobs.reports import report_visitor_funnel, store_bought_together, store_sessions
 from aislewise.operators import funnel
 from aislewise.operators.enrichment import with_stock
-from aislewise.plans.shared_sql import COUNTS, FUNNEL, HAS_PAIR, VISITOR_COUNTS
+from aislewise.plans.shared_sql import COUNTS, FUNNEL, HAS_PAIR, IN_CALENDAR, VISITOR_COUNTS
 from aislewise.plans.shop import Shop
 
 
@@ -105,3 +105,42 @@ SELECT ts_ms, visitorid, itemid, transactionid, EXISTS ({_EARLIER} AND e.event =
 FROM shop_events p
 WHERE event = 'transaction' AND ts_ms IS NOT NULL AND {HAS_PAIR}
     AND NOT EXISTS ({_EARLIER} AND e.event = 'addtocart')"""
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of visits, which end after half an hour without an event."""
+    shop = Shop(spark, folder)
+    return store_sessions(spark, shop.location("shop_events"), shop.scratch("sessions"), "parquet")
+
+
+VISITOR_SESSIONS_SQL = f"""
+WITH instants AS (
+    SELECT visitorid, ts_ms,
+        coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY visitorid ORDER BY ts_ms) > 1800000, true)
+            AS starts
+    FROM shop_events WHERE visitorid IS NOT NULL AND ts_ms {IN_CALENDAR} GROUP BY 1, 2),
+numbered AS (
+    SELECT *, (sum(starts::INT) OVER (PARTITION BY visitorid ORDER BY ts_ms))::BIGINT AS session_no
+    FROM instants)
+SELECT visitorid, session_no, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, {COUNTS},
+    count(DISTINCT itemid) AS items
+FROM shop_events JOIN numbered USING (visitorid, ts_ms) GROUP BY 1, 2"""
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored lists of the ten products most often ordered with each product."""
+    shop = Shop(spark, folder)
+    source, output = shop.location("shop_events"), shop.scratch("bought-together")
+    return store_bought_together(spark, source, output, "parquet")
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH lines AS (
+    SELECT transactionid, itemid, count(*) OVER (PARTITION BY itemid) AS orders FROM shop_events
+    WHERE event = 'transaction' AND transactionid IS NOT NULL AND itemid IS NOT NULL GROUP BY 1, 2)
+SELECT a.itemid,
+    (row_number() OVER (PARTITION BY a.itemid ORDER BY count(*) DESC, b.itemid))::INT AS place,
+    b.itemid AS other_itemid, count(*) AS orders_together, count(*) / a.orders AS confidence,
+    count(*) / a.orders / b.orders * (SELECT count(DISTINCT transactionid) FROM lines) AS lift
+FROM lines a JOIN lines b ON a.transactionid = b.transactionid AND a.itemid <> b.itemid
+GROUP BY a.itemid, b.itemid, a.orders, b.orders QUALIFY place <= 10"""

@@ -12,6 +12,7 @@ from aislewise.plans import (
     funnel,
     ingestion,
     live_tables,
+    named_sources,
     properties,
     ratings,
     saved_model,
@@ -29,6 +30,7 @@ _MODULES = (
     ratings,
     ingestion,
     live_tables,
+    named_sources,
     saved_model,
     training,
 )

@@ -14,7 +14,7 @@ from aislewise import schemas
 from aislewise.operators.categories import ancestor_map
 from aislewise.operators.enrichment import rooted_events
 from aislewise.operators.ratings import implicit_ratings
-from aislewise.recommender.model import FactorModel
+from aislewise.recommender.model import DEFAULT_PARAMS, FactorModel, undamaged
 from aislewise.sources import storage
 from aislewise.sources.scratch import scratch_location
 
@@ -48,12 +48,11 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name))
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL with each table that is present as a view of its own name."""
+    def register_views(self) -> None:
+        """Let Spark SQL find each table that is present under its own name."""
         for name in TABLE_SCHEMAS:
             if storage.exists(self.spark, self.location(name)):
                 self.table(name).createOrReplaceTempView(name)
-        return self.spark.sql(statement)
 
     def events(self) -> DataFrame:
         return self.table("shop_events")
@@ -70,6 +69,9 @@ class Shop:
     def saved_model(self) -> FactorModel:
         return FactorModel.from_tables(self.table("visitor_factors"), self.table("item_factors"))
 
+    def item_vectors(self) -> DataFrame:
+        return undamaged(self.table("item_factors"), "itemid", DEFAULT_PARAMS.rank)
+
     def ratings(self) -> DataFrame:
         return implicit_ratings(self.events())
 

@@ -1,18 +1,27 @@
 """Loads, reports and the command line, on real CSV files with made-up lines."""
 
 import logging
+import os
 
 import pytest
 
 from aislewise import cli
-from aislewise.jobs import loads, models, reports
+from aislewise.jobs import catalogue, loads, models, reports
 from aislewise.plans import saved_model
 from aislewise.plans.shop import Shop
 from aislewise.recommender.model import AlsParams, FactorModel
 from aislewise.sources import storage
+from aislewise.sources.scratch import application_folder
 from aislewise.sources.tables import StoredTable
 from tests.comparison import assert_matches_sql
-from tests.samples import CATEGORY_HEADER, EVENT_HEADER, PROPERTY_HEADER, rows_of, write_lines
+from tests.samples import (
+    CATEGORY_HEADER,
+    EVENT_HEADER,
+    PROPERTY_HEADER,
+    arrive,
+    rows_of,
+    write_lines,
+)
 
 
 def test_each_event_file_is_loaded_once(spark, tmp_path):
@@ -63,6 +72,42 @@ def test_a_stopped_merge_can_be_rerun_and_a_repeated_one_adds_nothing(spark, tmp
     assert rows_of(merged) == [(*row[:3], "kept") for row in expected]
 
 
+def test_only_the_new_lines_of_a_grown_file_are_merged(spark, tmp_path):
+    lines = ["1,1,view,10,", "2,2,view,10,", "2,2,view,10,"]
+    for length in (1, 2, 2, 3):
+        file = write_lines(tmp_path / "today.csv", EVENT_HEADER, *lines[:length])
+        merged = loads.merge_ratings(spark, file, str(tmp_path / "ratings"))
+    assert rows_of(merged) == [(1, 10, 0.3, "kept"), (2, 10, 0.6, "updated")]
+
+
+def test_a_rerun_reads_no_unchanged_file_and_leaves_no_scratch(spark, tmp_path):
+    before = storage.visible_names(spark, application_folder(spark))
+    for colour in ("red", "tan"):
+        file = write_lines(tmp_path / "odd name.csv", PROPERTY_HEADER, f"0,1,colour,{colour}")
+        os.utime(file, (10**9, 10**9))
+        history = loads.load_properties(spark, file, str(tmp_path / "history"))
+    assert rows_of(history.select("value")) == [("red",)]
+    assert storage.visible_names(spark, application_folder(spark)) == before
+
+
+def test_jobs_and_sql_read_upserted_tables_and_exports(spark, tmp_path):
+    tree, roots, export, ratings = (str(tmp_path / name) for name in ("t", "r", "e", "ratings"))
+    edges = write_lines(tmp_path / "tree.csv", CATEGORY_HEADER, "1,", "2,1", "3,2")
+    catalogue.store_category_tree(spark, edges, tree, roots)
+    moved = arrive(tmp_path / "in", "topic_messages", [("categories", 0, 0, 0, "2,")])
+    catalogue.apply_category_changes(spark, moved, tree, roots)
+    assert rows_of(catalogue.export_root_categories(spark, tree, export, "stored")) == [(1,), (2,)]
+
+    events = write_lines(tmp_path / "events.csv", EVENT_HEADER, "1,5,view,3,", "broken")
+    loads.store_ratings(spark, events, ratings)
+    loads.merge_ratings(spark, events, ratings)
+    tables = [f"e=events.csv:{events}", f"t=tree.stored:{tree}", f"r=ratings:{ratings}"]
+    statement = "SELECT ts_ms, parentid, rating FROM e NATURAL JOIN r JOIN t ON itemid = categoryid"
+    assert rows_of(cli.sql(spark, statement, tables)) == [(1, 2, 0.6)]
+    with pytest.raises(ValueError, match="should read"):
+        cli.main(["sql", "--statement", statement, "--tables", tables[0], "nowhere"])
+
+
 def test_the_event_report_writes_its_charts_and_leaves_views(spark, tmp_path):
     lines = ["0,1,view,10,", "0,1,view,11,", "86400000,2,view,10,"]
     source = write_lines(tmp_path / "a.csv", EVENT_HEADER, *lines)

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement agrees with it, on ordinary, awkward and empty tables."""
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from aislewise.plans import funnel, properties, ratings
 from aislewise.plans.enrichment import top_items_per_root_category
@@ -12,12 +13,19 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("query", [q for q in named_queries().values() if sql_statement(q)])
-def test_query_matches_its_sql(spark, sample_shop, awkward_shop, empty_shop, query, capsys):
+def test_query_matches_its_sql(
+    spark, sample_shop, awkward_shop, empty_shop, query, capsys, monkeypatch
+):
+    def explain_and_write(rows: DataFrame) -> DataFrameWriter:
+        rows.explain()
+        return DataFrameWriter(rows)
+
     def check(folder: str) -> None:
         result = query(spark.newSession(), folder)
         assert_matches_sql(result, folder, sql_statement(query))
         result.explain()
 
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explain_and_write))
     side_by_side(spark, check, [sample_shop, awkward_shop, empty_shop])
     plans = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plans]

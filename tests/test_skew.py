@@ -11,7 +11,7 @@ from aislewise.operators.enrichment import all_root_categories, with_stock
 from aislewise.operators.funnel import purchases_without_cart
 from aislewise.operators.properties import items_in_stock, value_periods
 from aislewise.operators.skew import paginate, with_parts, with_places
-from aislewise.operators.timeline import Timeline
+from aislewise.operators.timeline import SnapshotTimes, Timeline
 from aislewise.recommender.model import AlsParams, FactorModel
 from aislewise.recommender.search import top_items
 from aislewise.sources.scratch import small_frame
@@ -113,6 +113,8 @@ def test_lookup_in_several_histories(spark, snapshots, events, limit):
     table = frame(spark, "item_properties", snapshots)
     timeline = Timeline(table, "value", "property", limit=limit)
     assert rows_of(timeline.join(frame(spark, "shop_events", events))) == in_order(expected)
+    times = SnapshotTimes(table, "property", limit).join(frame(spark, "shop_events", events))
+    assert rows_of(times) == in_order(row[:-1] for row in expected)
 
 
 @pytest.mark.parametrize("limit", [8, 10_000])
@@ -154,7 +156,15 @@ def lookups_by_hot_key(spark):
 
 
 @pytest.mark.parametrize("operator", ["stock", "purchases", "predictions", "unseen"])
-def test_a_key_with_a_third_of_the_events_is_shared_between_tasks(configured, operator, capsys):
+def test_a_key_with_a_third_of_the_events_is_shared_between_tasks(
+    configured, operator, capsys, monkeypatch
+):
+    def run_and_explain(rows, _label=None):
+        assert rows.toArrow().num_rows
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr("aislewise.recommender.search.materialize", run_and_explain)
     spark = configured(SKEW_SETTINGS)
     events = spark.range(1, 90_001, numPartitions=8).selectExpr(
         "id AS ts_ms",
@@ -163,9 +173,7 @@ def test_a_key_with_a_third_of_the_events_is_shared_between_tasks(configured, op
         "if(id % 3 = 0 OR id % 2 = 0, 7, id % 1000) AS itemid",
         "id AS transactionid",
     )
-    result = lookups_by_hot_key(spark)[operator](events)
-    assert result.toArrow().num_rows
-    result.explain()
+    run_and_explain(lookups_by_hot_key(spark)[operator](events))
     assert "skew=true" in capsys.readouterr().out
 
 

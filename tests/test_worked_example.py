@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from aislewise.functions.actions import EventWeights
-from aislewise.operators.activity import activity_histogram, with_standard_units
+from aislewise.operators.activity import activity_histogram, count_frequencies, with_standard_units
 from aislewise.operators.ratings import implicit_ratings
 from aislewise.plans import activity, categories, enrichment, funnel, properties, ratings
 from aislewise.recommender.evaluation import mean_squared_error, percentile_ranking
@@ -60,14 +60,14 @@ def test_weekdays_come_in_order(shop):
 def test_a_score_on_the_edge_of_two_bins_falls_in_the_lower(spark):
     # The mean is 1.25 and the deviation 1, so the scores are exactly -0.25 and 3.75.
     counts = visitor_counts(spark, [1] * 15 + [5])
-    assert rows_of(activity_histogram(counts)) == [(-1, -0.5, 15), (7, 3.5, 1)]
+    assert rows_of(activity_histogram(count_frequencies(counts))) == [(-1, -0.5, 15), (7, 3.5, 1)]
 
 
 @pytest.mark.parametrize("counts", [[4], [4, 4, 4], [10**12] * 3])
 def test_flat_activity_has_no_scores(spark, counts):
     scores = with_standard_units(visitor_counts(spark, counts)).collect()
     assert [row.standard_units for row in scores] == [None] * len(counts)
-    assert activity_histogram(visitor_counts(spark, counts)).isEmpty()
+    assert activity_histogram(count_frequencies(visitor_counts(spark, counts))).isEmpty()
 
 
 def test_a_buyer_without_cart_events_has_no_cart_ratio(shop):
