@@ -90,31 +90,34 @@ class SecretScanner:
     def scan(self, documents: DataFrame) -> DataFrame:
         """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one in the whole ``text``.
 
-        Places are code points from 0, the end exclusive; of an assignment, only the value is the
-        secret. Spans of different kinds may overlap, and are ordered by start and then as in
-        ``KINDS``. A null or empty text has none, and repeated rows get equal lists.
+        Places are code points from 0, the end exclusive, and an assignment starts with its name.
+        Spans of different kinds may overlap, and are ordered by start and then as in ``KINDS``. A
+        null or empty text has none, and repeated rows get equal lists.
         """
-        return documents.withColumn("secrets", self._secrets())
+        return documents.withColumn("secrets", self._secrets(with_names=True))
 
     def redact(self, documents: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
-        """Replace each run of touching secrets in ``text`` by ``placeholder``; null stays null."""
+        """Replace each run of touching secrets in ``text`` by ``placeholder``; null stays null.
+
+        An assignment keeps its name, and loses only its value.
+        """
         text = F.col("text")
 
         def redacted(secrets: Column) -> Column:
             replaced = _replaced(text, secrets, placeholder)
             return F.when(F.size(secrets) > 0, replaced).otherwise(text)
 
-        return documents.withColumn("text", let(self._secrets(), redacted))
+        return documents.withColumn("text", let(self._secrets(with_names=False), redacted))
 
-    def _secrets(self) -> Column:
+    def _secrets(self, with_names: bool) -> Column:
         text, names = F.coalesce("text", F.lit("")), F.lit(list(KINDS))
 
         def named(span: Column) -> Column:
             kind = F.get(names, span["kind"]).alias("kind")
             return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-        spans = F.concat(*(_rule_spans(text, rule) for rule in RULES), self._random_spans(text))
-        return F.transform(F.sort_array(spans), named)
+        by_rules = (_rule_spans(text, rule, with_names) for rule in RULES)
+        return F.transform(F.sort_array(F.concat(*by_rules, self._random_spans(text))), named)
 
     def _random_spans(self, text: Column) -> Column:
         def is_random(match: Column) -> Column:
@@ -205,13 +208,15 @@ def _span(kind: str, secret: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), number.alias("kind"), end.alias("end"))
 
 
-def _rule_spans(text: Column, rule: Rule) -> Column:
+def _rule_spans(text: Column, rule: Rule, with_names: bool) -> Column:
+    def secret(match: Column) -> Column:
+        return F.regexp_extract(match["found"], rule.pattern, rule.group)
+
     def span(match: Column) -> Column:
-        secret = F.regexp_extract(match["found"], rule.pattern, rule.group)
-        return _span(rule.kind, secret, match["end"])
+        return _span(rule.kind, match["found"] if with_names else secret(match), match["end"])
 
-    spans = F.transform(matches_with_ends(text, rule.pattern), span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_chars)
+    matches = matches_with_ends(text, rule.pattern)
+    return F.transform(F.filter(matches, lambda m: F.length(secret(m)) >= rule.min_chars), span)
 
 
 def _replaced(text: Column, spans: Column, placeholder: str) -> Column:
