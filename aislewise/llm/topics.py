@@ -1,28 +1,31 @@
 """Topics for a corpus that has none, so that it can be mixed by them.
 
-A topic is a k-means cluster of hashed word counts. Each language's average is subtracted first;
-otherwise the clusters would only rediscover the languages.
+A topic is a spherical k-means cluster of hashed word counts. Each language's average is subtracted
+first; otherwise the clusters would only rediscover the languages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import SEED
-from aislewise.llm.common.frames import bounded_sample, whole_text, with_computed
+from aislewise.llm.common.frames import bounded_sample, in_blocks, whole_text, with_computed
 from aislewise.llm.common.text import split_words, string_hashes
-from aislewise.llm.common.vectors import fit_centroids, nearest_centroids, unit_length
+from aislewise.llm.common.vectors import fit_centroids, unit_length
 from aislewise.recommender.kernels import as_column, as_matrix
 
 TOPICS = 8
 WORD_BUCKETS = 256
-TRAINING_DOCUMENTS = 4000
+START_DOCUMENTS = 2000
+PASSES = 1
+PRECISION = 2**20
 
 
 @dataclass(frozen=True)
@@ -35,46 +38,77 @@ class TopicModel:
 
     @classmethod
     def train(
-        cls,
-        documents: DataFrame,
-        topics: int = TOPICS,
-        max_documents: int = TRAINING_DOCUMENTS,
-        seed: int = SEED,
+        cls, documents: DataFrame, topics: int = TOPICS, passes: int = PASSES, seed: int = SEED
     ) -> TopicModel:
-        """Cluster at most ``max_documents`` documents; without any, there is one topic."""
-        wanted = documents.select("doc_id", "text", F.col("lang").cast("string"))
-        sample = with_computed(
-            bounded_sample(wanted, "doc_id", max_documents, seed),
-            whole_text(),
-            lambda texts: [as_column(_word_profiles(texts)[0])],
-            "profile array<double>",
-        )
-        table = sample.drop("text").toArrow().sort_by("doc_id")
-        languages = pc.unique(table["lang"]).drop_null()
-        if not len(table):
-            return cls(languages, np.zeros((1, WORD_BUCKETS)), np.zeros((1, WORD_BUCKETS)))
-        profiles = as_matrix(table["profile"], WORD_BUCKETS)
-        groups = _rows(table["lang"], languages)
-        by_language = [profiles[groups == group] for group in range(len(languages))]
-        averages = np.array([rows.mean(axis=0) for rows in (*by_language, profiles)])
-        centroids = fit_centroids(unit_length(profiles - averages[groups]), topics, seed)
-        return cls(languages, averages, centroids)
+        """Start from the clusters of a sample, and refit them to all documents ``passes`` times.
+
+        Without any document there is one topic.
+        """
+        wanted = documents.select("doc_id", *_inputs())
+        model = cls._started(bounded_sample(wanted, "doc_id", START_DOCUMENTS, seed), topics, seed)
+        for _ in range(passes):
+            model = model._refitted(wanted.drop("doc_id"))
+        return model
 
     def assign(
         self, documents: DataFrame, topic: str = "topic", words: str = "n_words"
     ) -> DataFrame:
         """Add the number of each whole text's nearest topic, the first on ties, and of its words.
 
-        A null text counts as empty, and a null or unknown ``lang`` as the average of all.
+        A null text counts as empty, and null and unknown values of ``lang`` as one language.
         """
 
         def nearest(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
             profiles, word_counts = _word_profiles(block.field("text"))
-            unusual = profiles - self.averages[_rows(block.field("lang"), self.languages)]
-            return nearest_centroids(unit_length(unusual), self.centroids), word_counts
+            return self._nearest(profiles, _rows(block.field("lang"), self.languages)), word_counts
+
+        return with_computed(documents, F.struct(*_inputs()), nearest, f"{topic} int, {words} long")
 
-        source = F.struct(whole_text().alias("text"), F.col("lang").cast("string").alias("lang"))
-        return with_computed(documents, source, nearest, f"{topic} int, {words} long")
+    @classmethod
+    def _started(cls, sample: DataFrame, topics: int, seed: int) -> TopicModel:
+        def describe(texts: pa.Array) -> tuple[pa.Array]:
+            return (as_column(_word_profiles(texts)[0]),)
+
+        described = with_computed(sample, F.col("text"), describe, "profile array<double>")
+        table = described.drop("text").toArrow().sort_by("doc_id")
+        languages = pc.unique(table["lang"]).drop_null()
+        if not len(table):
+            return cls(languages, np.zeros((1, WORD_BUCKETS)), np.zeros((1, WORD_BUCKETS)))
+        profiles = as_matrix(table["profile"], WORD_BUCKETS)
+        groups = _rows(table["lang"], languages)
+        by_language = [profiles[groups == group] for group in range(len(languages))]
+        averages = np.array([rows.mean(axis=0) for rows in (*by_language, profiles)])
+        centroids = fit_centroids(unit_length(profiles - averages[groups]), topics, seed)
+        return cls(languages, averages, unit_length(centroids))
+
+    def _nearest(self, profiles: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        return ((profiles - self.averages[groups]) @ self.centroids.T).argmax(axis=1)
+
+    def _refitted(self, documents: DataFrame) -> TopicModel:
+        """One step of k-means. Sums are of integers, so they do not depend on the partitioning."""
+        shape = len(self.averages), len(self.centroids), 1 + WORD_BUCKETS
+
+        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape, np.int64)
+            for block in (block for batch in batches for block in in_blocks(batch)):
+                profiles, _ = _word_profiles(block["text"])
+                groups = _rows(block["lang"], self.languages)
+                counted = np.rint(PRECISION * np.insert(profiles, 0, 1, axis=1)).astype(np.int64)
+                np.add.at(sums, (groups, self._nearest(profiles, groups)), counted)
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "total": sums[sums != 0]})
+
+        per_task = documents.mapInArrow(task_sums, "cell long, total long")
+        cells, totals = per_task.groupBy("cell").sum("total").toArrow().columns
+        sums = np.zeros(shape)
+        sums.flat[cells.to_numpy()] = totals.to_numpy()
+        counts, profiles = sums[:, :, :1], sums[:, :, 1:]
+        averages = profiles.sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
+        centroids = unit_length((profiles - counts * averages[:, None]).sum(axis=0))
+        return TopicModel(self.languages, averages, centroids)
+
+
+def _inputs() -> tuple[Column, Column]:
+    return whole_text().alias("text"), F.col("lang").cast("string").alias("lang")
 
 
 def _rows(langs: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
