@@ -14,7 +14,7 @@ from aislewise.operators.skew import paginate, with_parts, with_places
 from aislewise.operators.timeline import SnapshotTimes, Timeline
 from aislewise.recommender.model import AlsParams, FactorModel
 from aislewise.recommender.search import top_items
-from aislewise.sources.scratch import small_frame
+from aislewise.sources.scratch import materialize, small_frame
 from tests.samples import frame, in_order, rows_of
 
 SKEW_SETTINGS = {
@@ -159,10 +159,10 @@ def lookups_by_hot_key(spark):
 def test_a_key_with_a_third_of_the_events_is_shared_between_tasks(
     configured, operator, capsys, monkeypatch
 ):
-    def run_and_explain(rows, _label=None):
+    def run_and_explain(rows, label="result"):
         assert rows.toArrow().num_rows
         rows.explain()
-        return rows
+        return materialize(rows, label)
 
     monkeypatch.setattr("aislewise.recommender.search.materialize", run_and_explain)
     spark = configured(SKEW_SETTINGS)
