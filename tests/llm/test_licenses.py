@@ -6,7 +6,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislewise.llm import queries
+from aislewise.llm.__main__ import main
 from aislewise.llm.licenses.rules import RULES, Rule
 from aislewise.llm.licenses.scan import Match, Matcher, resolve, scan_licenses
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes, write_corpus
@@ -81,7 +81,8 @@ def test_base_places_equal_a_plain_scan(spark, corpus, tmp_path):
     spaced = [piece + gap for piece in pieces for gap in (" ", ", ", "")]
     texts = ["".join(rng.choices(spaced, k=30)) for _ in range(99)]
     texts += [*ODD_TEXTS, "cc by nc " * 50_000, *(row.text for row in corpus.documents().collect())]
-    found = rows_of(queries.license_labels(spark, write_corpus(spark, tmp_path, texts)))
+    main(["license_labels", write_corpus(spark, tmp_path, texts), f"{tmp_path}/found"])
+    found = rows_of(spark.read.parquet(f"{tmp_path}/found"))
     assert [row[1:6] for row in found] == [plain_scan(text) for text in texts]
     for *_, base_labels, labels, score in found:
         assert set(base_labels.split(",")) <= {"", *labels.split(",")}
