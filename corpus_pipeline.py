@@ -6,6 +6,8 @@ never costs more than part of one stage. All stages but the last keep the docume
 every stage turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from aislewise.llm.mixing import Mixture, Tempered
 from aislewise.llm.queries import RANK_FILE
 from aislewise.llm.secret_scan import SecretScanner, corpus_samples
 from aislewise.llm.topics import TopicModel
+from aislewise.session import build_session
 from aislewise.sources.scratch import scratch_location, short_lived_scratch
 
 
@@ -80,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(location)
         docs = spark.read.parquet(location)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet, for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.folder).write.parquet(options.output)
