@@ -9,6 +9,7 @@ The package is layered, and each layer uses only those listed before it:
 ``streaming``    Structured Streaming queries that keep tables and models current
 ``jobs``         entry points that take locations, also run by ``python -m aislewise``
 ``plans``        named queries over one folder of Parquet tables
+``llm``          preparing text and embeddings for language models; optional
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -18,6 +18,11 @@ DEFAULT_SETTINGS = {
     # reuse its partitioning, and the promoted item or the crawler ends up in a single task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -48,7 +53,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = builder.config(map={**_START_SETTINGS, **(settings or {})})
     return apply_defaults(builder.getOrCreate())
 
 
