@@ -29,7 +29,7 @@ from aislewise.llm.common.text import numbered
 # What the rank files take for a word; merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-REPLAY_BYTES = 6 * 2**20
+REPLAY_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from aislewise.operators.skew import skew_join
 from aislewise.sources.scratch import materialize
 
 BLOCK_BYTES = 2 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 BROADCAST_IDS = 1_000_000
 
 Block = TypeVar("Block", pa.Array, pa.RecordBatch)
@@ -32,6 +33,15 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that go to Python by bytes, unless the caller has chosen a limit.
+
+    Spark's own is thousands of whole texts, which the JVM and the worker would each hold off-heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def in_blocks(values: Block, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut Arrow data into runs of rows within ``block_bytes``; a larger row stands alone."""
     if len(values) > 1 and values.nbytes > block_bytes:
@@ -53,6 +63,7 @@ def with_computed(
 
     Only ``source`` is sent to Python, so the other columns may be of any type.
     """
+    send_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(schema))
 
@@ -62,6 +73,7 @@ def with_computed(
                 columns = zip(compute(block), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Marked so that Spark does not run the function again for a filter on its result.
     result, name = F.arrow_udf(run, schema).asNondeterministic()(source), spare_name()

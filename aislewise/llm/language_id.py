@@ -20,7 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.common.frames import in_blocks, spare_name, whole_text, with_computed
+from aislewise.llm.common.frames import (
+    BLOCK_BYTES,
+    in_blocks,
+    send_small_batches,
+    spare_name,
+    whole_text,
+    with_computed,
+)
 from aislewise.llm.common.ragged import Ragged, runs
 from aislewise.llm.common.text import MULTIPLIER, categories, code_points, split_words
 from aislewise.sources.scratch import materialize
@@ -40,7 +47,6 @@ WORST_FIT = 30.0
 LANGUAGE_PENALTY = 8.0
 EM_ITERATIONS = 12
 MIN_SCORE = 0.4
-BLOCK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,7 @@ class LanguageModel:
         A language without any letter is not learned. Raises ``ValueError`` beyond
         ``MAX_LANGUAGES``, which bounds what is collected.
         """
+        send_small_batches(documents.sparkSession)
         labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
         per_task = labelled.dropna().mapInArrow(_count_ngrams, "lang string, bucket long, n long")
         totals = per_task.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
@@ -235,7 +242,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for block in in_blocks(texts, BLOCK_BYTES):
+            for block in in_blocks(texts):
                 vocabulary, words = split_words(block)
                 characters, buckets = _ngram_buckets(vocabulary)
                 uses = np.repeat(np.bincount(words.values), characters.sizes)
