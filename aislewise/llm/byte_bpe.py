@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.common.frames import whole_text, with_computed
 from aislewise.llm.common.ragged import Ragged, runs
-from aislewise.llm.common.text import numbered
+from aislewise.llm.common.text import cut_at_spaces, numbered
 
 # What the rank files take for a word; merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +90,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode_block(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        phrases, phrases_of_texts = _cut_at_spaces(texts)
+        # This leaves the slow pattern only the distinct phrases to split.
+        phrases, phrases_of_texts = cut_at_spaces(texts)
         find_words = regex.compile(SPLIT_PATTERN).findall
         split = [find_words(phrase) for phrase in phrases.to_numpy(zero_copy_only=False)]
         words, words_of_phrases = numbered(pa.array(split, pa.list_(pa.large_string())))
@@ -167,24 +168,6 @@ class MergeReplay:
         self._file_pairs(np.concatenate([neighbours[tokens[neighbours] != rank], lefts]))
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct phrases of the texts, and each text as numbers into them.
-
-    A space beside a visible character always opens a match of the split pattern, and no match
-    looks across it. Cutting there first leaves the pattern only the distinct phrases to split.
-    """
-    data = Ragged.from_strings(texts)
-    is_visible = (data.values > 0x20) & (data.values < 0x7F)
-    is_edge = np.zeros(len(is_visible) + 1, bool)
-    is_edge[data.offsets] = True
-    has_visible_neighbour = is_visible[:-2] | (is_visible[2:] & ~is_edge[2:-1])
-    is_edge[1:-2] |= (data.values[1:-1] == 0x20) & has_visible_neighbour
-    edges = np.flatnonzero(is_edge)
-    phrases = Ragged(data.values, edges).to_binary().dictionary_encode()
-    numbers = Ragged(phrases.indices.to_numpy(), edges.searchsorted(data.offsets))
-    return phrases.dictionary.cast(pa.large_string()), numbers
-
-
 @lru_cache(maxsize=4)
 def _parse_ranks(content: bytes) -> Vocabulary:
     lines = (line.split() for line in content.splitlines() if line)

@@ -13,6 +13,8 @@ from aislewise.llm.common.ragged import Ragged
 
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The last byte but one of every white-space character beyond ASCII, in UTF-8.
+_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 
 def numbered(lists: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -30,6 +32,24 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return numbered(pc.ascii_split_whitespace(texts))
 
 
+def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct phrases that the texts are made of, and each text as numbers into them.
+
+    Texts are cut before spaces that surely follow no other white space. The split pattern of
+    byte-level BPE always opens a match there, and no match looks across such a cut.
+    """
+    data = Ragged.from_strings(texts)
+    spaces = np.flatnonzero(data.values == ord(" "))
+    last, before_last = (data.values.take(spaces - back, mode="clip") for back in (1, 2))
+    is_cut = (last > ord(" ")) & ((last < 0x80) | ~np.isin(before_last, _WIDE_SPACE_BYTES))
+    is_edge = np.zeros(len(data.values) + 1, bool)
+    is_edge[data.offsets] = is_edge[spaces[is_cut]] = True
+    edges = np.flatnonzero(is_edge)
+    phrases = Ragged(data.values, edges).to_binary().dictionary_encode()
+    numbers = Ragged(phrases.indices.to_numpy(), edges.searchsorted(data.offsets))
+    return phrases.dictionary.cast(pa.large_string()), numbers
+
+
 def code_points(strings: pa.Array) -> Ragged:
     """The Unicode code points of each string."""
     wide = Ragged.from_strings(strings).values.tobytes().decode().encode("utf-32-le")

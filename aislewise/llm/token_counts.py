@@ -11,6 +11,7 @@ with a wider overlap, at worst into one chunk.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.llm.common.frames import spare_name, whole_text, with_computed
+from aislewise.llm.common.frames import in_blocks, spare_name, whole_text, with_computed
+from aislewise.llm.common.text import cut_at_spaces
 from aislewise.operators.skew import skew_join
 from aislewise.sources.scratch import materialize
 
@@ -34,7 +36,9 @@ OVERLAP_CHARS = 256
 WIDENING = 8
 # How far a split pattern may look past the end of a word, as it does for "'ll".
 LOOKAHEAD_CHARS = 4
-BLOCK_BYTES = 2**18
+BYTES_AT_ONCE = 2**16
+# A worker remembers the counts of this many phrases, of up to so many characters.
+KNOWN_PHRASES, KNOWN_PHRASE_CHARS = 400_000, 32
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -71,9 +75,8 @@ def count_tokens(
     counted = with_computed(
         documents.where(~is_long),
         whole_text(),
-        lambda texts: [_opened(tokenizer).count(texts.to_pylist())],
+        lambda texts: [_opened(tokenizer).count(texts)],
         "n_tokens long",
-        BLOCK_BYTES,
     )
 
     digest, total = spare_name(), spare_name()
@@ -99,7 +102,6 @@ def _count_long_texts(
             F.col("text"),
             partial(_encode_chunks, tokenizer=tokenizer, stride=stride, overlap=overlap),
             "n_tokens long, head map<long, long>, tail map<long, long>",
-            BLOCK_BYTES,
         )
         attempts.append(materialize(_splice(encoded), "token-counts"))
         unaligned = attempts[-1].where(F.col("n_tokens").isNull())
@@ -163,9 +165,27 @@ class _Tokenizers:
         self._tokenizer.no_padding()
         specials = self._tokenizer.get_added_tokens_decoder().values()
         self.reach = LOOKAHEAD_CHARS + max((len(token.content) for token in specials), default=0)
-
-    def count(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+        self._adds_up_by_phrase = _adds_up_by_phrase(json.loads(content))
+        self._known: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Where that is exact, only phrases that this worker has not met are encoded."""
+        if not self._adds_up_by_phrase:
+            return self._lengths(texts)
+        phrases, uses = cut_at_spaces(texts)
+        strings = phrases.to_numpy(zero_copy_only=False)
+        counts = np.array([self._known.get(phrase, -1) for phrase in strings], np.int64)
+        new = np.flatnonzero(counts < 0)
+        counts[new] = self._lengths(phrases.take(new))
+        kept = new[: KNOWN_PHRASES - len(self._known)]
+        learned = zip(strings[kept], counts[kept].tolist(), strict=True)
+        self._known.update(entry for entry in learned if len(entry[0]) <= KNOWN_PHRASE_CHARS)
+        return uses.sums(counts[uses.values])
+
+    def _lengths(self, texts: pa.Array) -> np.ndarray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        blocks = (encode(block.to_pylist()) for block in in_blocks(texts, BYTES_AT_ONCE))
+        return np.fromiter((len(encoding) for block in blocks for encoding in block), np.int64)
 
     def encode_words(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids, and the first token and first character of each word."""
@@ -186,8 +206,8 @@ class _SentencePiece:
         self._opens = np.array([p.startswith(WORD_START) and not spans_words for p in pieces])
         self._is_blank = np.array([piece.endswith(WORD_START) for piece in pieces])
 
-    def count(self, texts: list[str]) -> list[int]:
-        return [len(self._model.encode(text)) for text in texts]
+    def count(self, texts: pa.Array) -> list[int]:
+        return [len(self._model.encode(text)) for text in texts.to_pylist()]
 
     def encode_words(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids, and the first token and first character of each word."""
@@ -200,6 +220,20 @@ class _SentencePiece:
 _LIBRARIES = {".json": _Tokenizers, ".model": _SentencePiece}
 
 
+def _adds_up_by_phrase(settings: dict) -> bool:
+    """Whether a tokenizer splits just by the byte-level pattern, and no added token has spaces."""
+    splitting = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    takes_spaces = (
+        " " in token["content"] or token["lstrip"] or token["rstrip"]
+        for token in settings["added_tokens"]
+    )
+    return (
+        settings["normalizer"] is None
+        and splitting.items() <= (settings["pre_tokenizer"] or {}).items()
+        and not any(takes_spaces)
+    )
+
+
 def _start_offsets(spans: list[tuple[int, int]]) -> np.ndarray:
     return np.fromiter((start for start, _ in spans), np.int64, len(spans))
 

@@ -6,6 +6,7 @@ import random
 import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -86,6 +87,15 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, name):
     assert rows_of(counted.select("doc_id", "n_tokens")) == expected
 
 
+def test_counting_by_remembered_phrases_is_exact(monkeypatch):
+    monkeypatch.setattr(token_counts, "KNOWN_PHRASES", 2000)
+    counter = token_counts._Tokenizers(Path(tokenizer_path(queries.TOKENIZER_FILE)).read_bytes())
+    blanks = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    texts = [*(f"a\n{c}  b{c}{c} é " for c in blanks), "", *jumbles(3000, 30)]
+    expected = list(map(library_counter(queries.TOKENIZER_FILE), texts))
+    assert [counter.count(pa.array(texts)).tolist() for _ in range(2)] == [expected] * 2
+
+
 def test_overlaps_widen_only_until_the_seams_align(spark, monkeypatch):
     attempts, splice = [], token_counts._splice
     monkeypatch.setattr(token_counts, "_splice", lambda c: attempts.append(c.count()) or splice(c))
