@@ -38,6 +38,7 @@ BUCKET_BITS = 18
 BUCKETS = 2**BUCKET_BITS
 # The model takes a megabyte per language in every task.
 MAX_LANGUAGES = 256
+LANGUAGES_COUNTED_AT_ONCE = 32
 # The weight of all languages together in each one's distribution, for n-grams that it lacks.
 SMOOTHING = 0.01
 PASSAGE_LETTERS = 24
@@ -248,6 +249,6 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 uses = np.repeat(np.bincount(words.values), characters.sizes)
                 counts = sum(np.bincount(bucket, uses, BUCKETS + 1) for bucket in buckets)
                 totals[language] += counts.astype(np.int64)
-            if len(totals) >= 32:
+            if len(totals) >= LANGUAGES_COUNTED_AT_ONCE:
                 yield from drained()
     yield from drained()
