@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +28,16 @@ from aislewise.llm.common.text import cut_at_spaces, numbered
 
 # What the rank files take for a word; merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Code points that became letters or digits after Unicode 16. The regex package knows them, but to
+# tiktoken they are still unassigned, so it splits them like punctuation.
+NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 REPLAY_BYTES = 4 * 2**20
 
@@ -90,13 +100,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode_block(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        # This leaves the slow pattern only the distinct phrases to split.
-        phrases, phrases_of_texts = cut_at_spaces(texts)
-        find_words = regex.compile(SPLIT_PATTERN).findall
-        split = [find_words(phrase) for phrase in phrases.to_numpy(zero_copy_only=False)]
-        words, words_of_phrases = numbered(pa.array(split, pa.list_(pa.large_string())))
-        ids_of_words = MergeReplay(Ragged.from_strings(words), vocabulary).run()
-        ids = ids_of_words.joined(words_of_phrases).joined(phrases_of_texts)
+        ids = token_ids(texts, vocabulary)
         return ids.to_lists(), ids.sizes
 
     ddl = "token_ids array<int>, n_tokens long"
@@ -118,6 +122,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("token_ids"), decode_block, "decoded binary")
 
 
+def token_ids(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:
+    """The ids of each text in one task's block, none of which is null."""
+    # This leaves the slow pattern only the distinct phrases to split.
+    phrases, phrases_of_texts = cut_at_spaces(texts)
+    find_words = _word_pattern().findall
+    split = [find_words(phrase) for phrase in phrases.to_numpy(zero_copy_only=False)]
+    words, words_of_phrases = numbered(pa.array(split, pa.list_(pa.large_string())))
+    ids_of_words = MergeReplay(Ragged.from_strings(words), vocabulary).run()
+    return ids_of_words.joined(words_of_phrases).joined(phrases_of_texts)
+
+
 class MergeReplay:
     """Words as doubly linked lists of tokens, with an index from each mergeable pair to its places.
 
@@ -168,6 +183,16 @@ class MergeReplay:
         self._file_pairs(np.concatenate([neighbours[tokens[neighbours] != rank], lefts]))
 
 
+@cache
+def _word_pattern() -> regex.Pattern:
+    """``SPLIT_PATTERN`` without ``NEWER_CHARACTERS`` among its letters and digits."""
+    listed = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), NEWER_CHARACTERS)
+    # The one enclosing range spares most characters a look at all the others.
+    newer = f"[[{listed[0]}-{listed[-1]}]&&[{listed}]]"
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{newer}]", SPLIT_PATTERN)
+    return regex.compile(narrowed, regex.VERSION1)
+
+
 @lru_cache(maxsize=4)
 def _parse_ranks(content: bytes) -> Vocabulary:
     lines = (line.split() for line in content.splitlines() if line)

@@ -3,11 +3,13 @@
 import base64
 import hashlib
 import random
+import sys
 import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -59,6 +61,15 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
         assert row["odd.name"] == {"kept": True}
 
 
+def test_the_newest_letters_and_digits_are_split_as_by_tiktoken():
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"a{c}'s {c}1 !{c}" for c in known if unicodedata.category(c) == "Cn"]
+    vocabulary = byte_bpe.Vocabulary.load(tokenizer_path(queries.RANK_FILE))
+    found = byte_bpe.token_ids(pa.array(texts, pa.string()), vocabulary)
+    encode = tiktoken_encoding(queries.RANK_FILE).encode_ordinary
+    assert sum(ids.tolist() != encode(text) for text, ids in zip(texts, found, strict=True)) == 0
+
+
 def test_decoding_null_and_unknown_ids(spark):
     vocabulary = byte_bpe.Vocabulary.load(tokenizer_path(queries.RANK_FILE))
     rows = small_frame(spark, [(None,), ([64, None, -1, 50_256, 65],)], "token_ids array<int>")
