@@ -31,23 +31,25 @@ class Rule(NamedTuple):
     min_chars: int = 0
 
 
-RULES = (
-    Rule(
-        "assign",
-        r"(?i)(password|passwd|secret|token|api_?key)"
-        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_chars=6,
-    ),
-    Rule("access", r"AKIA[A-Z0-9]{16,}"),
-    Rule("hex", r"[0-9a-f]{24,}"),
+SECRET_NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = Rule(
+    "assign",
+    rf"""(?i)({SECRET_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    group=2,
+    min_chars=6,
 )
+# Every assignment holds this. It is quick to rule out, as names are tried only before a : or =.
+ASSIGNMENT_SIGN = rf"""[:=](?<=(?i:{SECRET_NAMES}|["'\x20]).)"""
+# Every match of these lies within a match of TOKEN_PATTERN.
+TOKEN_RULES = (Rule("access", r"AKIA[A-Z0-9]{16,}"), Rule("hex", r"[0-9a-f]{24,}"))
+RULES = (ASSIGNMENT, *TOKEN_RULES)
 RANDOM = "random"
 KINDS = (*(rule.kind for rule in RULES), RANDOM)
 
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 ALPHABET = "".join(CHARACTER_CLASSES)
-TOKEN_PATTERN = r"[A-Za-z0-9+/_-]{16,}"
+# Java looks listed characters up in a table, whereas it tries ranges one by one.
+TOKEN_PATTERN = f"[{ALPHABET}]{{16,}}"
 # The weight of steps between character classes, which stands in for pairs that samples lack.
 CLASS_WEIGHT = 0.3
 # A token is random from this log-likelihood ratio on, in all and per character.
@@ -116,8 +118,13 @@ class SecretScanner:
             kind = F.get(names, span["kind"]).alias("kind")
             return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-        by_rules = (_rule_spans(text, rule, with_names) for rule in RULES)
-        return F.transform(F.sort_array(F.concat(*by_rules, self._random_spans(text))), named)
+        def if_present(pattern: str, *spans: Column) -> Column:
+            return F.when(text.rlike(pattern), F.concat(*spans)).otherwise(F.array())
+
+        assigned = if_present(ASSIGNMENT_SIGN, _rule_spans(text, ASSIGNMENT, with_names))
+        by_rules = (_rule_spans(text, rule, with_names) for rule in TOKEN_RULES)
+        in_tokens = if_present(TOKEN_PATTERN, *by_rules, self._random_spans(text))
+        return F.transform(F.sort_array(F.concat(assigned, in_tokens)), named)
 
     def _random_spans(self, text: Column) -> Column:
         def is_random(match: Column) -> Column:
