@@ -3,7 +3,8 @@
 The tokens are summed per combination of values. Iterative proportional fitting then finds one
 factor for each value, such that keeping a document with the product of its factors as probability
 meets all the targets at once (Deming and Stephan, 1940). No document is repeated, so probabilities
-are capped at 1 during the fit. Only the sums are shuffled, so a source may be of any size.
+are capped at 1 during the fit. The sums and the factors are tables, so there may be any number of
+sources, each of any size.
 """
 
 from __future__ import annotations
@@ -12,19 +13,31 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.draws import SEED, uniform
-from aislewise.sources.scratch import materialize
+from aislewise.llm.common.frames import spare_name
+from aislewise.operators.skew import skew_join
+from aislewise.sources import storage
+from aislewise.sources.scratch import (
+    materialize,
+    scratch_location,
+    short_lived_scratch,
+    small_frame,
+)
 
 KEEP_SHARE = 0.6
-# Bounds the table that is collected for the fit.
-MAX_CELLS = 2_000_000
+# These two choose only where the work is done; the results are the same on either side.
+COLLECTED_CELLS, BROADCAST_VALUES = 1_000_000, 1_000_000
 MAX_SWEEPS, TOLERANCE = 1000, 1e-9
+# Contradictory targets would drive factors apart without end.
+MIN_FACTOR, MAX_FACTOR = 1e-30, 1e30
 NOTABLE_GAP = 0.001
 
 log = logging.getLogger(__name__)
@@ -34,11 +47,10 @@ log = logging.getLogger(__name__)
 class Tempered:
     """Target weights of each value's tokens to the power ``exponent``, which favours small values.
 
-    The ``named`` largest values get a target each, and the others and null one between them.
+    Every value gets a target of its own, and so does null.
     """
 
     exponent: float = 0.7
-    named: int = 100
 
 
 # Weights by value, of any scale. The weight under None, by default 0, is for null and all others.
@@ -47,18 +59,30 @@ Target = Mapping[str | None, float] | Tempered
 
 @dataclass(frozen=True)
 class Margin:
-    """One column's fit. The arrays have an entry per named value, and a last one for the rest."""
+    """One column's fit.
+
+    ``values`` has ``size`` rows of ``value``, ``factor``, ``target_share`` and ``expected_share``.
+    Null and the values that it does not list have the factor ``rest``.
+    """
 
     column: str
-    values: Sequence[str]
-    factors: np.ndarray
-    target_shares: np.ndarray
-    expected_shares: np.ndarray
+    values: DataFrame
+    size: int
+    rest: float
+
+    def with_factor(self, documents: DataFrame, name: str) -> DataFrame:
+        """Add the factor of each document's value, under the unused ``name``."""
+        key = spare_name()
+        factors = self.values.select(F.col("value").alias(key), F.col("factor").alias(name))
+        factors = F.broadcast(factors) if self.size <= BROADCAST_VALUES else factors
+        is_own = F.col(self.column).cast("string") == F.col(key)
+        joined = skew_join(documents, factors, is_own, "left").drop(key)
+        return joined.withColumn(name, F.coalesce(name, F.lit(self.rest)))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted factors, which also apply to documents that the fit has not seen."""
+    """The fitted factors, in scratch tables. Values that the fit has not seen count as null."""
 
     margins: Sequence[Margin]
 
@@ -75,49 +99,41 @@ class Mixture:
         Values are compared as text. Null or negative tokens count as 0, and repeated rows count
         each time. A value with too few tokens for its target is kept whole and the others make up
         for it. If the targets contradict each other, the first column's are met. Either case is
-        logged, and shows in ``expected_shares``.
+        logged, and shows in ``expected_share``.
         """
         if not targets or not 0 < keep_share <= 1:
             raise ValueError("mixing needs a target, and a share to keep above 0 and up to 1")
-        names = [f"value_{i}" for i in range(len(targets))]
-        keys = [F.col(c).cast("string").alias(name) for c, name in zip(targets, names, strict=True)]
+        keys = [_level(*pair).alias(f"value_{m}") for m, pair in enumerate(targets.items())]
         total = F.sum(F.greatest(F.col(tokens).cast("double"), F.lit(0.0))).alias("tokens")
-        sums = materialize(documents.groupBy(*keys).agg(total), "token-sums")
-
-        resolved = [_resolve(sums, *pair) for pair in zip(names, targets.values(), strict=True)]
-        values, weights = zip(*resolved, strict=True)
-        cells = sums.groupBy(*map(_level, names, values)).sum("tokens").toDF(*names, "tokens")
-        if math.prod(map(len, weights)) > MAX_CELLS and cells.count() > MAX_CELLS:
-            raise ValueError(f"the targets name over {MAX_CELLS} combinations; name fewer values")
-        table = cells.toArrow().sort_by([(name, "ascending") for name in names])
-        levels = [table[name].to_numpy() for name in names]
-        factors, kept = rake(levels, table["tokens"].to_numpy(), weights, keep_share)
-
-        reached = [_shares(np.bincount(at, kept, len(w))) for at, w in zip(levels, weights)]
-        fits = zip(targets, values, factors, map(_shares, weights), reached, strict=True)
-        margins = [Margin(*fit) for fit in fits]
-        for margin in margins:
-            gap = np.abs(margin.target_shares - margin.expected_shares).max()
-            if kept.any() and gap > NOTABLE_GAP:
-                log.warning("a target share of %s is missed by %.3f", margin.column, gap)
-        return cls(margins)
-
-    def probability(self) -> Column:
-        """The calibrated probability of keeping a document."""
-        factors = [
-            F.get(F.lit(margin.factors.tolist()), _level(margin.column, margin.values))
-            for margin in self.margins
-        ]
-        return F.least(math.prod(factors), F.lit(1.0))
-
-    def is_selected(self, seed: int = SEED) -> Column:
-        """Whether a document is drawn, by ``doc_id`` and ``text``; repeated rows go together."""
-        return uniform(seed, "doc_id", "text") < self.probability()
+        cells = materialize(documents.groupBy(*keys).agg(total), "token-sums")
+
+        weights = [_weights(cells, m, target) for m, target in enumerate(targets.values())]
+        fit = _rake_collected if cells.count() <= COLLECTED_CELLS else _rake_tables
+        fits = zip(targets, fit(cells, weights, keep_share), strict=True)
+        return cls([_margin(*pair) for pair in fits])
 
     def draw(self, documents: DataFrame, seed: int = SEED) -> DataFrame:
-        """Add each document's ``probability``, and whether it is ``selected``."""
-        added = {"probability": self.probability(), "selected": self.is_selected(seed)}
-        return documents.withColumns(added)
+        """Add each document's calibrated ``probability``, and whether it is ``selected``.
+
+        The draw is by ``doc_id`` and ``text``, so repeated rows go together.
+        """
+        return self._drawn(documents, seed, "probability", "selected")
+
+    def sample(self, documents: DataFrame, seed: int = SEED) -> DataFrame:
+        """The documents that ``draw`` selects, with their columns unchanged."""
+        probability, selected = spare_name(), spare_name()
+        drawn = self._drawn(documents, seed, probability, selected)
+        return drawn.where(F.col(selected)).drop(probability, selected)
+
+    def _drawn(self, documents: DataFrame, seed: int, probability: str, selected: str) -> DataFrame:
+        lot, factors = spare_name(), [spare_name() for _ in self.margins]
+        # Hashed first, so that the joins carry the texts only if the caller wants them.
+        rows = documents.withColumn(lot, uniform(seed, "doc_id", "text"))
+        for margin, name in zip(self.margins, factors, strict=True):
+            rows = margin.with_factor(rows, name)
+        chance = _capped_product(factors)
+        added = {probability: chance, selected: F.col(lot) < chance}
+        return rows.withColumns(added).drop(lot, *factors)
 
 
 def rake(
@@ -144,8 +160,7 @@ def rake(
         for margin in reversed(range(len(goals))):
             reached = totals(margin)
             step = np.divide(goals[margin], reached, out=np.ones_like(reached), where=reached > 0)
-            # Contradictory targets would drive factors apart without end.
-            bounded = np.clip(factors[margin] * step, 1e-30, 1e30)
+            bounded = np.clip(factors[margin] * step, MIN_FACTOR, MAX_FACTOR)
             factors[margin] = np.where(weights[margin] > 0, bounded, 0)
         if np.abs(kept() - before).sum() <= TOLERANCE * budget:
             break
@@ -166,24 +181,136 @@ def _shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / (amounts.sum() or 1.0)
 
 
-def _resolve(sums: DataFrame, column: str, target: Target) -> tuple[list[str], np.ndarray]:
-    """The named values of a target, and their weights followed by that of the rest."""
+def _level(column: str, target: Target) -> Column:
+    """The column's text, or null for a value that explicit weights leave to the rest."""
+    text = F.col(column).cast("string")
+    if isinstance(target, Tempered):
+        return text
+    return F.when(text.isin([str(value) for value in target if value is not None]), text)
+
+
+def _weights(cells: DataFrame, margin: int, target: Target) -> DataFrame:
+    """Each ``value`` of a margin and its target ``weight``."""
     if isinstance(target, Tempered):
         weight = F.pow(F.greatest(F.sum("tokens"), F.lit(1.0)), target.exponent).alias("weight")
-        weighted = sums.groupBy(column).agg(weight)
-        largest = weighted.dropna().orderBy(F.desc("weight"), column).limit(target.named)
-        target = dict(largest.collect())
-        is_named = F.coalesce(F.col(column).isin(*target), F.lit(False))
-        target[None] = weighted.where(~is_named).agg(F.zeroifnull(F.sum("weight"))).first()[0]
-    values = [value for value in target if value is not None]
-    weights = np.array([target.get(value, 0) for value in (*values, None)], float)
+        return cells.groupBy(F.col(f"value_{margin}").alias("value")).agg(weight)
+    named = [(str(value), float(weight)) for value, weight in target.items() if value is not None]
+    rows = [*named, (None, float(target.get(None, 0)))]
+    return small_frame(cells.sparkSession, rows, "value string, weight double")
+
+
+def _check_weights(weights: np.ndarray) -> None:
     if not (np.isfinite(weights) & (weights >= 0)).all():
         raise ValueError("target weights must be finite and not negative")
-    return [str(value) for value in values], weights
 
 
-def _level(column: str, values: Sequence[str]) -> Column:
-    """The index of the column's text in ``values``, or one past them."""
-    entries = chain.from_iterable((F.lit(value), F.lit(i)) for i, value in enumerate(values))
-    places = F.create_map(*entries).cast("map<string, int>")
-    return F.coalesce(F.try_element_at(places, F.col(column).cast("string")), F.lit(len(values)))
+def _margin(column: str, fit: DataFrame) -> Margin:
+    """Store a fit, and warn if a notable share of the sample goes to other values than wanted."""
+    fit = materialize(fit, "factors")
+    of_null = F.max(F.when(F.col("value").isNull(), F.col("factor")))
+    size, rest, weight, kept = fit.agg(F.count("*"), of_null, F.sum("weight"), F.sum("kept")).head()
+    target, expected = F.col("weight") / (weight or 1.0), F.col("kept") / (kept or 1.0)
+    # Summed, since among thousands of values no single share need be notable.
+    gap = fit.agg(F.sum(F.abs(target - expected)) / 2).first()[0]
+    if kept and gap > NOTABLE_GAP:
+        log.warning("the target of %s is missed by %.3f of the sample", column, gap)
+    shares = target.alias("target_share"), expected.alias("expected_share")
+    return Margin(column, fit.select("value", "factor", *shares), size, rest or 0.0)
+
+
+def _rake_collected(cells: DataFrame, weights: list[DataFrame], share: float) -> list[DataFrame]:
+    """Per margin, each ``value`` with its ``weight``, its ``factor`` and the tokens ``kept``."""
+    names = [f"value_{m}" for m in range(len(weights))]
+    table = cells.toArrow().sort_by([(name, "ascending") for name in names])
+    margins = [margin.toArrow().sort_by("value") for margin in weights]
+    amounts = [margin["weight"].to_numpy() for margin in margins]
+    _check_weights(np.concatenate(amounts))
+    levels = [pc.index_in(table[n], m["value"]).to_numpy() for n, m in zip(names, margins)]
+    factors, kept = rake(levels, table["tokens"].to_numpy(), amounts, share)
+
+    def described(margin: pa.Table, at: np.ndarray, factor: np.ndarray) -> DataFrame:
+        totals = pa.array(np.bincount(at, kept, len(margin)), pa.float64())
+        fit = margin.append_column("factor", pa.array(factor)).append_column("kept", totals)
+        return cells.sparkSession.createDataFrame(fit).coalesce(1)
+
+    return list(map(described, margins, levels, factors))
+
+
+def _rake_tables(cells: DataFrame, weights: list[DataFrame], share: float) -> list[DataFrame]:
+    """The same fit by groups and joins. Each cell carries the goals and factors of its values."""
+    spark, margins = cells.sparkSession, range(len(weights))
+    weights = [materialize(margin, "weights") for margin in weights]
+    for m, margin in enumerate(weights):
+        _check_weights(np.array(margin.agg(F.min("weight"), F.max("weight")).first()))
+        cells = _with_value_column(cells, m, margin, F.signum("weight").alias(f"factor_{m}"))
+    cells, kept = materialize(cells, "cells"), _kept(margins)
+
+    def totals(rows: DataFrame, m: int) -> DataFrame:
+        sums = F.max(f"factor_{m}").alias("factor"), F.sum(kept).alias("kept")
+        by_value = rows.groupBy(f"value_{m}").agg(*sums)
+        fit = weights[m].join(by_value, _is_same_value(m), "left").drop(f"value_{m}")
+        # A named value without documents keeps the factor that it started with.
+        factor = F.coalesce("factor", F.signum("weight") * (1.0 if m else share))
+        return fit.withColumns({"factor": factor, "kept": F.zeroifnull("kept")})
+
+    budget = share * cells.agg(F.sum("tokens")).first()[0]
+    for m, supply in enumerate([materialize(totals(cells, m), "supply") for m in margins]):
+        cells = _with_value_column(cells, m, supply, _goal(supply, budget).alias(f"goal_{m}"))
+    cells = cells.withColumn("factor_0", F.col("factor_0") * share)
+
+    removers = []
+    for _ in range(MAX_SWEEPS):
+        location = scratch_location(spark, "sweep")
+        removers.append(storage.write_new_folder(spark, location, partial(_sweep, cells, margins)))
+        cells = spark.read.parquet(f"{location}/cells")
+        if len(removers) > 1:
+            removers.pop(0)()
+        if cells.agg(F.sum(F.abs(kept - F.col("before")))).first()[0] <= TOLERANCE * budget:
+            break
+    return [totals(cells, m) for m in margins]
+
+
+def _goal(supply: DataFrame, budget: float) -> Column:
+    """``_within_supply`` for a table of each value's ``weight`` and the most it has ``kept``."""
+    weight, most = F.col("weight"), F.col("kept")
+    rate, open_before = 0.0, None
+    while True:
+        is_open = weight * rate < most
+        sums = F.sum(F.when(~is_open, most)), F.sum(F.when(is_open, weight))
+        used_up, open_weight, open_values = supply.agg(*sums, F.count_if(is_open)).first()
+        if not open_weight or open_values == open_before:
+            return F.least(weight * rate, most)
+        rate, open_before = max(rate, (budget - (used_up or 0.0)) / open_weight), open_values
+
+
+def _sweep(cells: DataFrame, margins: range, folder: str) -> None:
+    """Scale each margin to its goals in turn, and write the cells with what was kept ``before``."""
+    cells = cells.withColumn("before", _kept(margins))
+    with short_lived_scratch(cells.sparkSession):
+        for m in reversed(margins):
+            factor = F.max(f"factor_{m}")
+            step = F.coalesce(F.try_divide(F.max(f"goal_{m}"), F.sum(_kept(margins))), F.lit(1.0))
+            bounded = F.least(F.greatest(factor * step, F.lit(MIN_FACTOR)), F.lit(MAX_FACTOR))
+            scaled = F.when(factor > 0, bounded).otherwise(0.0).alias("scaled")
+            by_value = cells.groupBy(F.col(f"value_{m}").alias("value")).agg(scaled)
+            factors, name = materialize(by_value, "factors"), f"factor_{m}"
+            cells = _with_value_column(cells.drop(name), m, factors, F.col("scaled").alias(name))
+        cells.write.parquet(f"{folder}/cells")
+
+
+def _with_value_column(cells: DataFrame, margin: int, table: DataFrame, added: Column) -> DataFrame:
+    """Give each cell a column computed from the row of its ``value`` in ``table``."""
+    lookup = table.select("value", added)
+    return skew_join(cells, lookup, _is_same_value(margin), "left").drop("value")
+
+
+def _is_same_value(margin: int) -> Column:
+    return F.col("value").eqNullSafe(F.col(f"value_{margin}"))
+
+
+def _kept(margins: range) -> Column:
+    return F.col("tokens") * _capped_product([f"factor_{m}" for m in margins])
+
+
+def _capped_product(factors: Sequence[str]) -> Column:
+    return F.least(math.prod(map(F.col, factors)), F.lit(1.0))

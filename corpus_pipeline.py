@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     described = TopicModel.train(docs).assign(docs, topic, words)
     targets = dict.fromkeys(["source", "lang", topic], Tempered())
     mixture = Mixture.calibrate(described, targets, tokens=words)
-    return described.where(mixture.is_selected()).drop(topic, words)
+    return mixture.sample(described).drop(topic, words)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

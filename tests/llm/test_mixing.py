@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from aislewise.llm import queries
+from aislewise.llm import mixing, queries
 from aislewise.llm.mixing import Mixture, Tempered, rake
 from aislewise.llm.topics import TopicModel
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes
@@ -52,19 +52,64 @@ def test_all_margins_are_met(skewed):
 
 
 def test_the_draw_is_independent_of_partitioning_and_repeats(skewed):
-    mixture = Mixture.calibrate(skewed, {"source": Tempered(0.5, named=2)}, keep_share=0.01)
+    mixture = Mixture.calibrate(skewed, {"source": Tempered(0.5)}, keep_share=0.01)
     doubled = skewed.union(skewed).repartition(3)
-    kept = [rows.where(mixture.is_selected()) for rows in (skewed, doubled)]
+    kept = [mixture.sample(rows) for rows in (skewed, doubled)]
     once, twice = (rows_of(rows.select("doc_id")) for rows in kept)
     assert once and sorted(once * 2) == twice
-    assert mixture.margins[0].expected_shares == approx(mixture.margins[0].target_shares)
+    fit = mixture.margins[0].values.toPandas()
+    assert fit.expected_share.to_numpy() == approx(fit.target_share.to_numpy())
+
+
+def test_each_of_many_sources_gets_its_own_share(spark):
+    rows = spark.range(1200).selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "nullif(string(id % 400), '0') AS source",
+        "if(id < 800, 'a', 'b') AS lang",
+        "100 + 10 * (id % 400) + id % 7 AS n_tokens",
+    )
+    targets = dict.fromkeys(["source", "lang"], Tempered())
+    drawn = Mixture.calibrate(rows, targets, keep_share=0.2).draw(rows).fillna("none").toPandas()
+    for column in targets:
+        tempered = drawn.groupby(column).n_tokens.sum() ** 0.7
+        wanted = (tempered / tempered.sum()).to_dict()
+        assert shares(drawn, column, drawn.probability) == approx(wanted, rel=1e-6)
+
+
+def test_many_small_sources_are_kept_whole(spark):
+    rows = spark.range(2000).selectExpr(
+        "id AS doc_id", "'' AS text", "id AS source", "if(id < 1000, 1000000, 1000) AS n_tokens"
+    )
+    drawn = Mixture.calibrate(rows, {"source": Tempered()}).draw(rows).sort("doc_id").toPandas()
+    assert drawn.probability.tolist() == approx([0.5996] * 1000 + [1] * 1000)
+
+
+def test_a_fit_on_the_cluster_equals_the_collected_one(skewed, monkeypatch):
+    rows = skewed.where("doc_id < 3000").withColumn("site", F.expr("nullif(doc_id div 20, 0)"))
+    targets = {"source": {"1": 9, "hot": 1, "2": 0, "absent": 1, None: 1}, "site": Tempered()}
+
+    def fitted() -> np.ndarray:
+        mixture = Mixture.calibrate(rows, targets, keep_share=0.13)
+        tables = [margin.values.sort("value").drop("value") for margin in mixture.margins]
+        tables.append(mixture.draw(rows).sort("doc_id").select("probability"))
+        return np.concatenate([table.toPandas().to_numpy().ravel() for table in tables])
+
+    # The two agree sweep by sweep, so a few sweeps show any difference.
+    monkeypatch.setattr(mixing, "MAX_SWEEPS", 3)
+    collected = fitted()
+    monkeypatch.setattr(mixing, "COLLECTED_CELLS", 0)
+    monkeypatch.setattr(mixing, "BROADCAST_VALUES", 0)
+    assert fitted() == approx(collected, rel=1e-9)
+    (settled,) = Mixture.calibrate(rows, {"site": Tempered()}).margins
+    assert settled.values.where("abs(expected_share / target_share - 1) < 1e-9").count() == 150
 
 
 def test_a_value_in_short_supply_is_kept_whole_and_reported(skewed, caplog):
     with caplog.at_level(logging.WARNING):
         targets = {"source": {"1": 9, "hot": 1, "absent": 1}}
         mixture = Mixture.calibrate(skewed, targets, keep_share=0.3)
-    probabilities = dict(skewed.select("source", mixture.probability()).distinct().collect())
+    probabilities = dict(mixture.draw(skewed).select("source", "probability").distinct().collect())
     assert probabilities == approx({"1": 1, "hot": 0.4, "2": 0, "3": 0, "4": 0, None: 0}, abs=0.01)
     assert "source is missed" in caplog.text
 
