@@ -7,7 +7,7 @@ first; otherwise the clusters would only rediscover the languages.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +20,44 @@ from aislewise.llm.common.frames import bounded_sample, in_blocks, whole_text, w
 from aislewise.llm.common.text import split_words, string_hashes
 from aislewise.llm.common.vectors import fit_centroids, unit_length
 from aislewise.recommender.kernels import as_column, as_matrix
+from aislewise.sources.scratch import materialize, short_lived_scratch
 
 TOPICS = 8
 WORD_BUCKETS = 256
 START_DOCUMENTS = 2000
-PASSES = 1
+STARTS = 5
+# The centroids have settled once a step improves the fit by no more than this share.
+SETTLED_GAIN = 0.001
 PRECISION = 2**20
+# Small, as a block of counts turns into several matrices of twice its size.
+COUNT_BLOCK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``averages`` has a row for each of ``languages``, and a last one for all others."""
+    """``averages`` has a row for each of ``languages``, and a last one for null and all others."""
 
     languages: pa.Array
     averages: np.ndarray
     centroids: np.ndarray
 
     @classmethod
-    def train(
-        cls, documents: DataFrame, topics: int = TOPICS, passes: int = PASSES, seed: int = SEED
-    ) -> TopicModel:
-        """Start from the clusters of a sample, and refit them to all documents ``passes`` times.
+    def train(cls, documents: DataFrame, topics: int = TOPICS, seed: int = SEED) -> TopicModel:
+        """Average each language over all documents, and refit the clusters until they settle.
 
-        Without any document there is one topic.
+        A sample gives only the first centroids. The texts are read once, and the steps work on
+        their stored word counts. Without any document there is one topic.
         """
-        wanted = documents.select("doc_id", *_inputs())
-        model = cls._started(bounded_sample(wanted, "doc_id", START_DOCUMENTS, seed), topics, seed)
-        for _ in range(passes):
-            model = model._refitted(wanted.drop("doc_id"))
-        return model
+        with short_lived_scratch(documents.sparkSession):
+            wanted = documents.select("doc_id", *_inputs())
+            counted = with_computed(wanted, F.col("text"), _packed_counts, "counts binary")
+            counted = materialize(counted.drop("text"), "word-counts")
+            model, fit = cls._started(counted, topics, seed), 0.0
+            while True:
+                before = fit
+                model, fit = model._refitted(counted.drop("doc_id"))
+                if fit - before <= SETTLED_GAIN * fit:
+                    return model
 
     def assign(
         self, documents: DataFrame, topic: str = "topic", words: str = "n_words"
@@ -59,52 +68,50 @@ class TopicModel:
         """
 
         def nearest(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-            profiles, word_counts = _word_profiles(block.field("text"))
-            return self._nearest(profiles, _rows(block.field("lang"), self.languages)), word_counts
+            counts = _word_counts(block.field("text"))
+            return self._nearest(self._centred(counts, block.field("lang"))), counts.sum(axis=1)
 
         return with_computed(documents, F.struct(*_inputs()), nearest, f"{topic} int, {words} long")
 
     @classmethod
-    def _started(cls, sample: DataFrame, topics: int, seed: int) -> TopicModel:
-        def describe(texts: pa.Array) -> tuple[pa.Array]:
-            return (as_column(_word_profiles(texts)[0]),)
-
-        described = with_computed(sample, F.col("text"), describe, "profile array<double>")
-        table = described.drop("text").toArrow().sort_by("doc_id")
-        languages = pc.unique(table["lang"]).drop_null()
-        if not len(table):
-            return cls(languages, np.zeros((1, WORD_BUCKETS)), np.zeros((1, WORD_BUCKETS)))
-        profiles = as_matrix(table["profile"], WORD_BUCKETS)
-        groups = _rows(table["lang"], languages)
-        by_language = [profiles[groups == group] for group in range(len(languages))]
-        averages = np.array([rows.mean(axis=0) for rows in (*by_language, profiles)])
-        centroids = fit_centroids(unit_length(profiles - averages[groups]), topics, seed)
-        return cls(languages, averages, unit_length(centroids))
-
-    def _nearest(self, profiles: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        return ((profiles - self.averages[groups]) @ self.centroids.T).argmax(axis=1)
-
-    def _refitted(self, documents: DataFrame) -> TopicModel:
-        """One step of k-means. Sums are of integers, so they do not depend on the partitioning."""
-        shape = len(self.averages), len(self.centroids), 1 + WORD_BUCKETS
+    def _started(cls, counted: DataFrame, topics: int, seed: int) -> TopicModel:
+        model = cls(*_language_averages(counted.drop("doc_id")), np.zeros((1, WORD_BUCKETS)))
+        sample = bounded_sample(counted, "doc_id", START_DOCUMENTS, seed).toArrow()
+        if not len(sample):
+            return model
+        centred = model._centred(_unpacked(sample["counts"]), sample["lang"])
+        # A single start may pick near copies as centroids, which no later step can part.
+        points = unit_length(centred)
+        starts = (unit_length(fit_centroids(points, topics, seed + n)) for n in range(STARTS))
+        best = max(starts, key=lambda centroids: (centred @ centroids.T).max(axis=1).sum())
+        return replace(model, centroids=best)
+
+    def _centred(self, counts: np.ndarray, langs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return _profiles(counts) - self.averages[_rows(langs, self.languages)]
+
+    def _nearest(self, centred: np.ndarray) -> np.ndarray:
+        return (centred @ self.centroids.T).argmax(axis=1)
+
+    def _refitted(self, counted: DataFrame) -> tuple[TopicModel, float]:
+        """One step of k-means, and its fit: the sum of the documents' products with their centroid.
+
+        Sums are of integers, so they do not depend on the partitioning.
+        """
+        shape = self.centroids.shape
 
         def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape, np.int64)
-            for block in (block for batch in batches for block in in_blocks(batch)):
-                profiles, _ = _word_profiles(block["text"])
-                groups = _rows(block["lang"], self.languages)
-                counted = np.rint(PRECISION * np.insert(profiles, 0, 1, axis=1)).astype(np.int64)
-                np.add.at(sums, (groups, self._nearest(profiles, groups)), counted)
+            for counts, langs in _count_blocks(batches):
+                centred = self._centred(counts, langs)
+                sums += _integer_sums(centred, self._nearest(centred), len(sums))
             yield pa.record_batch({"cell": np.flatnonzero(sums), "total": sums[sums != 0]})
 
-        per_task = documents.mapInArrow(task_sums, "cell long, total long")
+        per_task = counted.mapInArrow(task_sums, "cell long, total long")
         cells, totals = per_task.groupBy("cell").sum("total").toArrow().columns
         sums = np.zeros(shape)
         sums.flat[cells.to_numpy()] = totals.to_numpy()
-        counts, profiles = sums[:, :, :1], sums[:, :, 1:]
-        averages = profiles.sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
-        centroids = unit_length((profiles - counts * averages[:, None]).sum(axis=0))
-        return TopicModel(self.languages, averages, centroids)
+        fit = np.linalg.norm(sums, axis=1).sum() / PRECISION
+        return replace(self, centroids=unit_length(sums)), fit
 
 
 def _inputs() -> tuple[Column, Column]:
@@ -115,10 +122,54 @@ def _rows(langs: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     return np.asarray(pc.index_in(langs, known).fill_null(len(known)))
 
 
-def _word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The square roots of each text's shares of words per bucket, and its number of words."""
+def _language_averages(counted: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Every language in order, and the average profile of each and then of null."""
+
+    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts, langs in _count_blocks(batches):
+            present = pc.unique(langs)
+            with_ones = np.insert(_profiles(counts), 0, 1, axis=1)
+            sums = _integer_sums(with_ones, _rows(langs, present), len(present))
+            yield pa.record_batch({"lang": present, "sums": as_column(sums)})
+
+    per_block = counted.mapInArrow(block_sums, "lang string, sums array<long>")
+    cells = per_block.select("lang", F.posexplode("sums")).groupBy("lang", "pos").sum("col")
+    langs, places, totals = cells.toArrow().columns
+    languages = pc.unique(langs).drop_null().sort()
+    sums = np.zeros((len(languages) + 1, 1 + WORD_BUCKETS))
+    sums[_rows(langs, languages), places.to_numpy()] = totals.to_numpy()
+    return languages, sums[:, 1:] / np.maximum(sums[:, :1], 1)
+
+
+def _integer_sums(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The sum of each of ``count`` groups' rows, in units of 1 / ``PRECISION``."""
+    is_member = np.arange(count)[:, None] == groups
+    return (is_member @ np.rint(PRECISION * rows)).astype(np.int64)
+
+
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    """Each text's number of words per bucket."""
     vocabulary, words = split_words(texts)
     buckets = (string_hashes(pc.utf8_lower(vocabulary)) % WORD_BUCKETS).astype(np.int64)
     places = words.owners() * WORD_BUCKETS + buckets[words.values]
-    counts = np.bincount(places, minlength=len(texts) * WORD_BUCKETS)
-    return unit_length(np.sqrt(counts.reshape(-1, WORD_BUCKETS))), words.sizes
+    return np.bincount(places, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+
+
+def _profiles(counts: np.ndarray) -> np.ndarray:
+    """The square roots of each text's shares of words per bucket."""
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+
+
+def _packed_counts(texts: pa.Array) -> tuple[list[bytes]]:
+    """Each text's counts as one binary value, which Spark need not convert number by number."""
+    return ([row.tobytes() for row in _word_counts(texts).astype("<i4")],)
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(np.asarray(packed)), "<i4").reshape(-1, WORD_BUCKETS)
+
+
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    for batch in batches:
+        for block in in_blocks(batch, COUNT_BLOCK_BYTES):
+            yield _unpacked(block["counts"]), block["lang"]

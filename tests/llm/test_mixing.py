@@ -1,13 +1,14 @@
 """Raked probabilities meet their targets, in expectation and in the drawn sample."""
 
 import logging
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from aislewise.llm import mixing, queries
+from aislewise.llm import mixing, queries, topics
 from aislewise.llm.mixing import Mixture, Tempered, rake
 from aislewise.llm.topics import TopicModel
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes
@@ -140,6 +141,28 @@ def test_topics_cut_across_languages(spark):
     assert assigned.where(F.col("text").isNull()).first().n_words == 0
 
 
+def test_languages_outside_the_start_sample_get_their_own_average(spark):
+    common = [(n, "the of and " + ["goal", "oven"][n % 2], "common") for n in range(20_000)]
+    rare = [(20_000 + n, f"word{n}", f"rare{n}") for n in range(30)]
+    model = TopicModel.train(documents(spark, common + rare), topics=2)
+    averages = dict(zip(model.languages.to_pylist(), model.averages))
+    assert averages.keys() == {lang for *_, lang in common + rare}
+    for *_, lang in rare:
+        assert sorted(averages[lang])[-2:] == approx([0, 1])
+
+
+def test_topics_settle_on_all_documents_from_a_poor_start(spark, monkeypatch):
+    rng, words = random.Random(3), [f"word{n}" for n in range(200)]
+    subjects = [words[:130], words[70:]]
+    rows = [(n, " ".join(rng.choices(subjects[n % 2], k=40)), "a") for n in range(600)]
+    given = documents(spark, rows)
+    monkeypatch.setattr(topics, "START_DOCUMENTS", 2)
+    model = TopicModel.train(given, topics=2)
+    by_subject = rows_of(model.assign(given).selectExpr("doc_id % 2", "topic").distinct())
+    assert by_subject in ([(0, 0), (1, 1)], [(0, 1), (1, 0)])
+    assert (TopicModel.train(given.repartition(3), topics=2).centroids == model.centroids).all()
+
+
 def test_the_sample_corpus(spark, corpus):
     drawn = queries.source_mixture(spark, corpus.folder).toPandas()
     drawn = drawn.rename(columns={"n_words": "n_tokens"})
