@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.actions import DEFAULT_WEIGHTS, EventWeights
+from aislewise.functions.draws import bucket
 from aislewise.functions.times import recency_weight
 from aislewise.operators.activity import active_items
 from aislewise.operators.categories import ancestor_map
@@ -19,7 +20,8 @@ from aislewise.operators.properties import (
     stock_snapshots,
 )
 from aislewise.operators.ratings import rated_events, with_event_rating
-from aislewise.operators.skew import skew_join
+from aislewise.operators.sizing import ROWS_PER_TASK, bounded_tasks, tasks_for
+from aislewise.operators.skew import skew_join, with_parts
 from aislewise.operators.timeline import SnapshotTimes, Timeline
 from aislewise.session import side_by_side
 from aislewise.sources.scratch import materialize
@@ -101,20 +103,30 @@ def property_recency_weights(events: DataFrame, properties: DataFrame) -> DataFr
 def visitor_property_profile(
     events: DataFrame, properties: DataFrame, weights: EventWeights = DEFAULT_WEIGHTS
 ) -> DataFrame:
-    """Each visitor's interest in the property values that items had when they acted on them."""
-    timeline = Timeline(descriptive_snapshots(properties), "value", series="property")
-    # Copies of an event are added up before each is multiplied by its item's properties.
-    moments = rated_events(events).groupBy("visitorid", "itemid", "ts_ms")
-    moments = moments.agg(F.count("*").alias("events"), weights.total().alias("weight"))
+    """Each visitor's interest in the property values that items had when they acted on them.
+
+    The profile has several rows per event, so it is summed in as many tasks as the events call
+    for. A visitor's rows travel together, which compresses well, and a crawler's in parts by value.
+    """
+    tasks = tasks_for(events)
+    with bounded_tasks(events.sparkSession, max(tasks, tasks_for(properties))):
+        timeline = Timeline(descriptive_snapshots(properties), "value", series="property")
+        # Copies of an event are added up before each is multiplied by its item's properties.
+        moments = rated_events(events).groupBy("visitorid", "itemid", "ts_ms")
+        moments = moments.agg(F.count("*").alias("events"), weights.total().alias("rating"))
+        moments = materialize(moments, "moments")
+        moments, _ = with_parts(moments, "visitorid", "itemid", ROWS_PER_TASK // 4)
+    meetings = timeline.join(moments).where(F.isnotnull("value"))
+    recency = F.col("rating") * recency_weight("snapshot_ms", "ts_ms")
+    part = bucket(F.col("parts"), "property", "value")
+    keys, sums = ["visitorid", "part", "property", "value"], ["events", "rating", "recency_rating"]
     return (
-        timeline.join(moments)
-        .where(F.isnotnull("value"))
-        .groupBy("visitorid", "property", "value")
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("weight").alias("rating"),
-            F.sum(F.col("weight") * recency_weight("snapshot_ms", "ts_ms")).alias("recency_rating"),
-        )
+        meetings.withColumns({"part": part, "recency_rating": recency})
+        .select(*keys, *sums)
+        .repartition(tasks, "visitorid", "part")
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .drop("part")
     )
 
 

@@ -36,12 +36,14 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 @contextmanager
 def changed_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a setting for a block. A stream that is started in the block keeps the value."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        spark.conf.unset(key)
+        if spark.conf.get(key, None) != before:
+            spark.conf.set(key, before)
 
 
 def build_session(
