@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.csv_records import accepted_records
 from aislewise.operators import categories
 from aislewise.operators.enrichment import category_timeline, event_features, property_recency
+from aislewise.operators.sizing import bounded_tasks, tasks_for
 from aislewise.schemas import ANCESTOR_MAP, CATEGORIES, EVENTS, PROPERTIES, TOPIC_MESSAGES
 from aislewise.session import side_by_side
 from aislewise.sources import storage
@@ -93,10 +94,11 @@ def export_event_features(
         lambda: category_timeline(snapshots),
         lambda: materialize(property_recency(actions, snapshots), "recency"),
     ]
-    ancestors, timeline, recency = side_by_side(spark, call, parts)
-    enriched = event_features(actions, timeline.with_details(ancestors, "categoryid"), recency)
     table = StoredTable(spark, output)
-    written = table.replace(enriched)
+    with bounded_tasks(spark, tasks_for(actions, snapshots)):
+        ancestors, timeline, recency = side_by_side(spark, call, parts)
+        enriched = event_features(actions, timeline.with_details(ancestors, "categoryid"), recency)
+        written = table.replace(enriched)
     if temporary:
         written.createOrReplaceTempView(name)
     else:

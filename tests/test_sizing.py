@@ -1,6 +1,9 @@
 """Jobs that widen or multiply events get more tasks as the events grow, not larger ones."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aislewise.operators import sizing
 from aislewise.plans import enrichment
@@ -32,3 +35,26 @@ def test_profiles_are_summed_in_tasks_that_follow_the_events(narrow, sample_shop
     profiles = enrichment.visitor_property_profile(narrow, sample_shop)
     assert profiles.rdd.getNumPartitions() >= Shop(narrow, sample_shop).events().count() / TASK_ROWS
     assert_matches_sql(profiles, sample_shop, enrichment.VISITOR_PROPERTY_PROFILE_SQL)
+
+
+@pytest.fixture
+def rows_per_partition(narrow, sample_shop, monkeypatch, capsys):
+    """Runs a query, and gives the events per shuffle partition of the last table that it writes."""
+
+    def explain_and_write(rows):
+        capsys.readouterr()
+        rows.explain()
+        return DataFrameWriter(rows)
+
+    def run(query) -> float:
+        narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr(type(narrow.range(0)), "write", property(explain_and_write))
+        query(narrow, sample_shop)
+        counts = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+        return Shop(narrow, sample_shop).events().count() / min(map(int, counts))
+
+    return run
+
+
+def test_event_features_are_joined_in_tasks_that_follow_the_events(rows_per_partition):
+    assert rows_per_partition(enrichment.event_feature_export) <= TASK_ROWS
