@@ -5,9 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.functions.actions import DEFAULT_WEIGHTS, EventWeights
 from aislewise.operators.ratings import with_event_rating
+from aislewise.operators.sizing import bounded_tasks
 from aislewise.recommender.model import FactorModel
+from aislewise.sources.streams import BATCH_BYTES_PER_CORE
 from aislewise.streaming.batches import start
 
+# With its visitor's vector, an event takes about twenty times the room that it has in a file.
+EVENT_BYTES_PER_TASK = 8 * 2**20
+
 
 def keep_event_scores(
     events: DataFrame,
@@ -23,4 +28,7 @@ def keep_event_scores(
     """
     rated = with_event_rating(events.select("ts_ms", "visitorid", "event", "itemid"), weights)
     scored = model.predict(rated, keep_unscored=True)
-    return start(scored.writeStream.format("parquet").option("path", location), progress, every)
+    spark = events.sparkSession
+    fullest_batch = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    with bounded_tasks(spark, fullest_batch // EVENT_BYTES_PER_TASK):
+        return start(scored.writeStream.format("parquet").option("path", location), progress, every)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrameWriter
 from aislewise.operators import sizing
 from aislewise.plans import enrichment
 from aislewise.plans.shop import Shop
+from aislewise.schemas import SHOP_EVENTS
+from aislewise.sources.streams import file_stream
+from aislewise.streaming.scoring import keep_event_scores
 from tests.comparison import assert_matches_sql
 
 ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -58,3 +61,17 @@ def rows_per_partition(narrow, sample_shop, monkeypatch, capsys):
 
 def test_event_features_are_joined_in_tasks_that_follow_the_events(rows_per_partition):
     assert rows_per_partition(enrichment.event_feature_export) <= TASK_ROWS
+
+
+def test_a_scoring_stream_has_tasks_for_its_fullest_batch(narrow, sample_shop, tmp_path, capsys):
+    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shop, output = Shop(narrow, sample_shop), str(tmp_path / "scores")
+    events = file_stream(narrow, shop.location("shop_events"), SHOP_EVENTS)
+    stream = keep_event_scores(events, shop.saved_model(), output, str(tmp_path / "progress"))
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    counts = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)
+    assert min(map(int, counts)) >= 64 * narrow.sparkContext.defaultParallelism
+    assert "AQEShuffleRead coalesced" in plan
+    assert narrow.read.parquet(output).count() == shop.events().count()
