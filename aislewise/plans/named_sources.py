@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.jobs import catalogue
 from aislewise.jobs.sql import NamedTable, answer_sql
 from aislewise.jobs.streams import land_topics
+from aislewise.operators.sizing import bounded_tasks, tasks_for
 from aislewise.plans.categories import CATEGORY_TREE_UPSERT_SQL
 from aislewise.plans.shared_sql import CATEGORY_SNAPSHOTS, EVENT_FIELDS, records, topic_records
 from aislewise.plans.shop import Shop
 from aislewise.schemas import EVENTS
 from aislewise.session import side_by_side
+from aislewise.sources.scratch import materialize
 from aislewise.streaming.landing import Landing
 
 _TRAFFIC_BY_SOURCE_AND_ROOT = r"""
@@ -54,7 +56,10 @@ def named_sources_sql_report(spark: SparkSession, folder: str) -> DataFrame:
         NamedTable("current_tree", "stored", tree, "tree"),
         NamedTable("ancestor_map", "ancestors", export),
     ]
-    return answer_sql(spark, _TRAFFIC_BY_SOURCE_AND_ROOT, tables)
+    # The two distinct counts hold each event twice in a task's memory, for a tiny answer.
+    inputs = shop.events(), shop.table("event_csv_lines"), shop.messages(), shop.properties()
+    with bounded_tasks(spark, tasks_for(*inputs)):
+        return materialize(answer_sql(spark, _TRAFFIC_BY_SOURCE_AND_ROOT, tables), "report")
 
 
 NAMED_SOURCES_SQL_REPORT_SQL = f"""

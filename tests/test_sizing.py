@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from aislewise.operators import sizing
-from aislewise.plans import enrichment
+from aislewise.plans import enrichment, named_sources
 from aislewise.plans.shop import Shop
 from aislewise.schemas import SHOP_EVENTS
 from aislewise.sources.streams import file_stream
@@ -75,3 +75,7 @@ def test_a_scoring_stream_has_tasks_for_its_fullest_batch(narrow, sample_shop, t
     assert min(map(int, counts)) >= 64 * narrow.sparkContext.defaultParallelism
     assert "AQEShuffleRead coalesced" in plan
     assert narrow.read.parquet(output).count() == shop.events().count()
+
+
+def test_the_traffic_report_is_counted_in_tasks_that_follow_the_events(rows_per_partition):
+    assert rows_per_partition(named_sources.named_sources_sql_report) <= TASK_ROWS
