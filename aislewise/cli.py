@@ -93,7 +93,7 @@ OPTION_HELP = {
     "reg_lambda": "the strength of regularisation",
     "alpha": "how fast confidence grows with the rating",
     "solver": "mllib, or split to share the pairs of a very busy id between tasks",
-    "blocks": "the least number of blocks that MLlib deals the ratings into",
+    "blocks": "the least number of blocks that the ratings are dealt into",
     "test_share": "the share of the pairs to keep out of every fit",
     "tables": "each as name=[feed.]format:location, such as clicks=events.csv:exports/events",
 }

@@ -7,7 +7,8 @@ preference of 1 for rated pairs and 0 for all others, with confidence ``1 + alph
 
 from pyspark import cloudpickle
 
-from aislewise.recommender import kernels
+from aislewise.recommender import block_steps, kernels
 
 # Tasks carry the few NumPy routines with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kernels)
+cloudpickle.register_pickle_by_value(block_steps)
